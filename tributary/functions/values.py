@@ -407,7 +407,7 @@ def _int_le_bytes(i: Column, width: Column) -> Column:
     """The low ``width`` bytes of ``i``, little-endian (width 1..8, a column)."""
     h = F.lpad(F.hex(i), 16, "0")
     full = F.concat(*[h.substr(2 * k + 1, 2) for k in reversed(range(8))])
-    return F.unhex(full.substr(1, width * 2))
+    return F.unhex(full.substr(F.lit(1), width * 2))
 
 
 def _enum_width(v: Value) -> Column:

@@ -489,15 +489,23 @@ def _records(df: DataFrame, keep: list, matches: list[tuple[int, Column, Column]
     )
 
 
-def rules_on_table(df: DataFrame, database: str, table: str, rules: RuleSet, keep: list | None = None) -> DataFrame:
+def rules_on_table(
+    df: DataFrame,
+    database: str,
+    table: str,
+    rules: RuleSet,
+    keep: list | None = None,
+    row_columns: list[str] | None = None,
+) -> DataFrame:
     """Apply a rule set to an ordinary DataFrame labelled ``database.table``.
 
-    ``$$n`` is the n-th column of ``df``.  Returns ``keep`` columns followed by
-    rule_idx, database, table and columns (the projected values as text).  An
-    empty filter list passes every row once with rule_idx -1.
+    ``$$n`` is the n-th of ``row_columns`` (default: all columns of ``df``).
+    Returns ``keep`` columns followed by rule_idx, database, table and columns
+    (the projected values as text).  An empty filter list passes every row
+    once with rule_idx -1.
     """
     keep = list(keep or [])
-    row = TableRow(df.select(*[c for c in df.columns]))
+    row = TableRow(df.select(*(row_columns or df.columns)))
     db, tbl = F.lit(database), F.lit(table)
     if not rules.filters:
         return df.select(*keep, F.lit(-1).alias("rule_idx"), db.alias("database"), tbl.alias("table"), row.texts(()).alias("columns"))

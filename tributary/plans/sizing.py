@@ -1,0 +1,17 @@
+"""Join sizing: broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """``small`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The count runs on ``small`` alone (typically a narrow aggregate); beyond
+    the bound the plain DataFrame is returned and Spark picks a shuffle join.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small

@@ -241,15 +241,20 @@ def render_double(d: Column) -> Column:
     )
 
 
+def _int_div(x: Column, n: int) -> Column:
+    """``x`` (non-negative) divided by ``n``, rounded down, exactly (via decimals)."""
+    return F.floor(x.cast("decimal(20,0)") / F.lit(n).cast("decimal(20,0)")).cast("bigint")
+
+
 def _two_digits(x: Column) -> Column:
     return F.lpad(x.cast("string"), 2, "0")
 
 
 def render_time(micros: Column) -> Column:
     """A TIME value in microseconds as ``[-]HH:mm:ss``; hours are unbounded."""
-    secs = F.abs(micros) // 1000000
-    hours = secs // 3600
-    mins = (secs // 60) % 60
+    secs = _int_div(F.abs(micros), 1000000)
+    hours = _int_div(secs, 3600)
+    mins = _int_div(secs, 60) % 60
     rest = secs % 60
     hh = F.when(hours < 10, _two_digits(hours)).otherwise(hours.cast("string"))
     return F.concat(F.when(micros < 0, F.lit("-")).otherwise(F.lit("")), hh, F.lit(":"), _two_digits(mins), F.lit(":"), _two_digits(rest))
@@ -302,7 +307,7 @@ def _digits_to_long(digits: Column) -> Column:
 
 def _trunc_div(x: Column, n: int) -> Column:
     """Integer division truncating toward zero."""
-    return (F.signum(x) * (F.abs(x) // n)).cast("bigint")
+    return F.when(x < 0, -_int_div(F.abs(x), n)).otherwise(_int_div(x, n))
 
 
 def _time_seconds(t: Column) -> Column:

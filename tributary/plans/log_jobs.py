@@ -59,6 +59,42 @@ def scan_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_events(spark, tables_dir)
 
 
+# Reference SQL (DuckDB) for the relayed-event jobs.  Header fields are read
+# from the hex text of the event: uint32 little-endian at byte offset o is the
+# hex digit pairs at 2o+7, 2o+5, 2o+3 and 2o+1 (1-based), read as one number.
+VALID_RELAYED_EVENTS_SQL = r"""
+WITH r AS (
+  SELECT source, log_file, log_pos, landed_at, event, hex(event) AS h FROM log_events
+)
+SELECT source, log_file, log_pos, landed_at, event FROM r
+WHERE event IS NOT NULL AND octet_length(event) >= 19
+  AND ('0x' || substr(h, 25, 2) || substr(h, 23, 2) || substr(h, 21, 2) || substr(h, 19, 2))::UBIGINT = octet_length(event)
+  AND ('0x' || substr(h, 33, 2) || substr(h, 31, 2) || substr(h, 29, 2) || substr(h, 27, 2))::UBIGINT = log_pos
+"""
+
+DEDUPED_EVENTS_SQL = f"""
+SELECT source, log_file, CAST(regexp_extract(log_file, '\\.([0-9]+)$', 1) AS BIGINT) AS file_seq, log_pos,
+       min(landed_at) AS landed_at, arg_min(event, landed_at) AS event
+FROM ({VALID_RELAYED_EVENTS_SQL}) v
+GROUP BY source, log_file, log_pos
+"""
+
+EVENTS_AFTER_START_SQL = f"""
+SELECT source, log_file, file_seq, log_pos, event FROM ({DEDUPED_EVENTS_SQL}) d
+WHERE source = 'core-primary' AND (file_seq > 1 OR (file_seq = 1 AND log_pos > 8000))
+"""
+
+RELAY_GAPS_SQL = f"""
+WITH d AS (
+  SELECT source, log_file, log_pos,
+         log_pos - octet_length(event) AS start,
+         coalesce(lag(log_pos) OVER (PARTITION BY source, log_file ORDER BY log_pos), 4) AS prev_end
+  FROM ({DEDUPED_EVENTS_SQL}) x
+)
+SELECT source, log_file, prev_end AS gap_start, start AS gap_end FROM d WHERE start <> prev_end
+"""
+
+
 def dedupe_relayed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One valid relayed event per position, earliest landed copy."""
     return relay.dedupe_relayed_events(read_table(spark, tables_dir, "log_events"))
@@ -277,6 +313,42 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LISTING_TIME = datetime(2026, 2, 8, tzinfo=timezone.utc)
 
+# Reference SQL (DuckDB) for the listing jobs.
+LISTED_START_SQL = r"""
+WITH l AS (SELECT DISTINCT * FROM log_listings WHERE listed_at <= TIMESTAMPTZ '2026-02-08 00:00:00+00'),
+s AS (SELECT source, max(listed_at) AS listed_at FROM l GROUP BY source),
+f AS (SELECT l.*, CAST(regexp_extract(log_name, '\.([0-9]+)$', 1) AS BIGINT) AS file_seq
+      FROM l JOIN s USING (source, listed_at))
+SELECT source, arg_max(log_name, file_seq) AS log_name, max(file_seq) AS file_seq,
+       arg_max(file_size, file_seq) AS file_size, any_value(listed_at) AS listed_at
+FROM f GROUP BY source
+"""
+
+CONSUMER_LAG_SQL = r"""
+WITH saves AS (
+  SELECT consumer, arg_max(source, saved_at) AS source, arg_max(log_file, saved_at) AS saved_file,
+         arg_max(log_pos, saved_at) AS saved_pos
+  FROM (SELECT DISTINCT * FROM resume_points) GROUP BY consumer
+),
+l AS (SELECT DISTINCT * FROM log_listings),
+snap AS (
+  SELECT l.source, l.log_name, l.file_size, CAST(regexp_extract(l.log_name, '\.([0-9]+)$', 1) AS BIGINT) AS seq
+  FROM l JOIN (SELECT source, max(listed_at) AS listed_at FROM l GROUP BY source) m USING (source, listed_at)
+),
+head AS (
+  SELECT source, arg_max(log_name, seq) AS head_file, arg_max(file_size, seq) AS head_size, max(seq) AS head_seq
+  FROM snap GROUP BY source
+)
+SELECT s.consumer, s.source, s.saved_file, s.saved_pos, h.head_file, h.head_size,
+       CASE WHEN s.saved_file IS NOT NULL AND s.saved_pos IS NOT NULL AND h.head_file IS NOT NULL
+            THEN h.head_seq - CAST(regexp_extract(s.saved_file, '\.([0-9]+)$', 1) AS BIGINT) END AS files_behind,
+       CASE WHEN s.saved_file IS NOT NULL AND s.saved_pos IS NOT NULL AND h.head_file IS NOT NULL
+            THEN (SELECT max(file_size) FROM snap x WHERE x.source = s.source AND x.log_name = s.saved_file) - s.saved_pos
+                 + (SELECT coalesce(sum(file_size), 0) FROM snap x WHERE x.source = s.source
+                    AND x.seq > CAST(regexp_extract(s.saved_file, '\.([0-9]+)$', 1) AS BIGINT)) END AS bytes_behind
+FROM saves s LEFT JOIN head h USING (source)
+"""
+
 
 def latest_listed_position(spark: SparkSession, tables_dir: str, at: datetime = LISTING_TIME) -> DataFrame:
     return listed_start(read_table(spark, tables_dir, "log_listings"), at)

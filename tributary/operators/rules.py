@@ -608,3 +608,99 @@ def load_rule_set(rule_sets: DataFrame, name: str) -> LoadedRuleSet:
     if not rows:
         raise RuleError(f"no rule set named {name!r}")
     return LoadedRuleSet(name, rows[0]["version"], parse_rules(rows[0]["body"] or ""))
+
+
+# ----------------------------------------------------------------- validation
+
+CHECKS_TYPE = "array<struct<kind:string,message:string,database:string,table:string,pos:int>>"
+
+
+def _checks_of_bodies(frames):
+    import pandas as pd
+
+    for pdf in frames:
+        out = pdf[["rule_set_id", "name", "version"]].copy()
+        out["checks"] = [
+            [
+                {"kind": c.kind, "message": c.message, "database": c.database, "table": c.table, "pos": c.pos}
+                for c in document_checks(body if body is not None else "")
+            ]
+            for body in pdf["body"]
+        ]
+        yield pd.DataFrame(out)
+
+
+def validate_documents(rule_sets: DataFrame, widths: DataFrame) -> DataFrame:
+    """Check every rule document: one row per rule_set_id with valid and error.
+
+    ``widths`` has database, table and width (the widest layout seen).  Each
+    document is read once, in a Pandas function, into its validation steps in
+    document order; position steps are then resolved against the widths with a
+    join, and the first failing step names the error.  A position in a filter
+    that names no table, or a table with no known layout, is not checked.
+    """
+    schema = f"rule_set_id bigint, name string, version int, checks {CHECKS_TYPE}"
+    steps = rule_sets.select("rule_set_id", "name", "version", "body").mapInPandas(_checks_of_bodies, schema)
+    flat = steps.select("rule_set_id", "name", "version", F.posexplode_outer("checks").alias("step", "c"))
+    joined = flat.join(
+        widths.select(F.col("database").alias("_db"), F.col("table").alias("_tbl"), "width"),
+        (F.col("c.database") == F.col("_db")) & (F.col("c.table") == F.col("_tbl")) & (F.col("c.kind") == "position"),
+        "left",
+    )
+    fails = (F.col("c.kind") == "error") | ((F.col("c.kind") == "position") & (F.col("c.pos") >= F.col("width")))
+    first = F.min(F.when(fails, F.struct("step", F.col("c.message").alias("message")))).alias("_first")
+    return (
+        joined.groupBy("rule_set_id", "name", "version")
+        .agg(first)
+        .select(
+            "rule_set_id",
+            "name",
+            "version",
+            F.col("_first").isNull().alias("valid"),
+            F.col("_first.message").alias("error"),
+        )
+    )
+
+
+def rule_hits(changes: DataFrame, rule_sets: list[tuple[str, int, RuleSet]], image: str = "image") -> DataFrame:
+    """(name, rule_idx) once per record that each filter of each rule set emits.
+
+    All rule sets share one pass over ``changes``: every row carries the list
+    of filters it matches, which is exploded.  An empty filter list is one
+    filter with rule_idx -1 that matches every change.
+    """
+    row = CellRow(F.col(image))
+    db, tbl = F.col("database"), F.col("table")
+    tags = []
+    for name, _version, rules in rule_sets:
+        if not rules.filters:
+            tags.append(F.struct(F.lit(name).alias("name"), F.lit(-1).alias("rule_idx")))
+            continue
+        for i, f in enumerate(rules.filters):
+            cond = F.lit(True)
+            if f.database:
+                cond = cond & (db == f.database)
+            if f.table:
+                cond = cond & (tbl == f.table)
+            cond = F.coalesce(cond & compile_where(f.where, row), F.lit(False))
+            tags.append(F.when(cond, F.struct(F.lit(name).alias("name"), F.lit(i).alias("rule_idx"))))
+    if not tags:
+        return changes.where(F.lit(False)).select(F.lit("").alias("name"), F.lit(0).alias("rule_idx"))
+    return changes.select(F.explode(F.array_compact(F.array(*tags))).alias("_h")).select("_h.name", "_h.rule_idx")
+
+
+def newest_valid_rule_sets(rule_sets: DataFrame, validity: DataFrame) -> list[tuple[str, int, RuleSet]]:
+    """The highest version of every rule set name, where that version is valid.
+
+    Rule sets are configuration (a few documents that do not grow with the
+    data), so the chosen documents are read on the driver and compiled there.
+    """
+    newest = rule_sets.groupBy("name").agg(F.max("version").alias("version"))
+    chosen = (
+        rule_sets.join(newest, ["name", "version"])
+        .join(validity.where("valid").select("rule_set_id"), "rule_set_id")
+        .select("name", "version", "body")
+        .orderBy("name")
+        .collect()
+    )
+    return [(r["name"], r["version"], parse_rules(r["body"])) for r in chosen]

@@ -357,3 +357,41 @@ def latest_listed_position(spark: SparkSession, tables_dir: str, at: datetime =
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lag_of(read_table(spark, tables_dir, "resume_points"), read_table(spark, tables_dir, "log_listings"))
 
+
+
+# ------------------------------------------------------------- rule sets
+
+
+def layout_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The widest logged layout of every (database, table): one row per table."""
+    return (
+        catalog_of(all_events(spark, tables_dir))
+        .groupBy("database", "table")
+        .agg(F.max(F.size("columns")).alias("width"))
+    )
+
+
+def validate_rule_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored rule document checked: valid, or the first problem found.
+
+    Positions are checked against the widest layout of the named table seen in
+    the logs, so a rule that reads past the end of a table fails here instead
+    of at run time.
+    """
+    return R.validate_documents(read_table(spark, tables_dir, "rule_sets"), layout_widths(spark, tables_dir))
+
+
+def rule_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records produced by each filter of the newest valid version of every rule set.
+
+    All rule sets are evaluated in one pass over the decoded changes; filters
+    without any match are reported with 0.
+    """
+    rule_sets = read_table(spark, tables_dir, "rule_sets")
+    chosen = R.newest_valid_rule_sets(rule_sets, validate_rule_sets(spark, tables_dir))
+    counts = R.rule_hits(_images(spark, tables_dir), chosen).groupBy("name", "rule_idx").agg(F.count(F.lit(1)).alias("records"))
+    slots = [(name, version, i) for name, version, rs in chosen for i in (range(len(rs.filters)) if rs.filters else [-1])]
+    every = spark.createDataFrame(slots, "name string, version int, rule_idx int")
+    return every.join(counts, ["name", "rule_idx"], "left").select(
+        "name", "version", "rule_idx", F.coalesce(F.col("records"), F.lit(0).cast("bigint")).alias("records")
+    )

@@ -319,16 +319,17 @@ WITH l AS (SELECT DISTINCT * FROM log_listings WHERE listed_at <= TIMESTAMPTZ '2
 s AS (SELECT source, max(listed_at) AS listed_at FROM l GROUP BY source),
 f AS (SELECT l.*, CAST(regexp_extract(log_name, '\.([0-9]+)$', 1) AS BIGINT) AS file_seq
       FROM l JOIN s USING (source, listed_at))
-SELECT source, arg_max(log_name, file_seq) AS log_name, max(file_seq) AS file_seq,
-       arg_max(file_size, file_seq) AS file_size, any_value(listed_at) AS listed_at
-FROM f GROUP BY source
+SELECT source, m.log_name AS log_name, m.file_seq AS file_seq, m.file_size AS file_size, listed_at
+FROM (SELECT source, arg_max({'log_name': log_name, 'file_seq': file_seq, 'file_size': file_size}, file_seq) AS m,
+             any_value(listed_at) AS listed_at
+      FROM f GROUP BY source)
 """
 
 CONSUMER_LAG_SQL = r"""
 WITH saves AS (
-  SELECT consumer, arg_max(source, saved_at) AS source, arg_max(log_file, saved_at) AS saved_file,
-         arg_max(log_pos, saved_at) AS saved_pos
-  FROM (SELECT DISTINCT * FROM resume_points) GROUP BY consumer
+  SELECT consumer, m.source AS source, m.log_file AS saved_file, m.log_pos AS saved_pos
+  FROM (SELECT consumer, arg_max({'source': source, 'log_file': log_file, 'log_pos': log_pos}, saved_at) AS m
+        FROM (SELECT DISTINCT * FROM resume_points) GROUP BY consumer)
 ),
 l AS (SELECT DISTINCT * FROM log_listings),
 snap AS (
@@ -336,8 +337,9 @@ snap AS (
   FROM l JOIN (SELECT source, max(listed_at) AS listed_at FROM l GROUP BY source) m USING (source, listed_at)
 ),
 head AS (
-  SELECT source, arg_max(log_name, seq) AS head_file, arg_max(file_size, seq) AS head_size, max(seq) AS head_seq
-  FROM snap GROUP BY source
+  SELECT source, m.log_name AS head_file, m.file_size AS head_size, m.seq AS head_seq
+  FROM (SELECT source, arg_max({'log_name': log_name, 'file_size': file_size, 'seq': seq}, seq) AS m
+        FROM snap GROUP BY source)
 )
 SELECT s.consumer, s.source, s.saved_file, s.saved_pos, h.head_file, h.head_size,
        CASE WHEN s.saved_file IS NOT NULL AND s.saved_pos IS NOT NULL AND h.head_file IS NOT NULL

@@ -4,7 +4,7 @@ import tempfile
 import duckdb
 import pytest
 
-from tributary.session import local_session
+from tributary.session import ensure_work_dir, local_session
 
 
 @pytest.fixture(scope="session")
@@ -16,10 +16,7 @@ def data_root():
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(8, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tributary-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
+    ensure_work_dir(session, tempfile.mkdtemp(prefix="tributary-tests-"))
     yield session
 
 

@@ -47,19 +47,28 @@ def prepare(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared work folder: ``spark.checkpoint.dir``, else the SparkContext's checkpoint folder.
 
     Jobs that write intermediate tables, sink ledgers or streaming checkpoints
     put them under this folder, which on a cluster must be shared storage.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
     return path
 
 
+def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
+    """Use ``fallback`` as the work folder only when the session names none."""
+    try:
+        return checkpoint_dir(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(fallback)
+        return checkpoint_dir(spark)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared work folder for one run of a job."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

@@ -10,7 +10,7 @@ from tributary.functions import values as V
 IMAGE_COLUMNS = ["source", "log_file", "file_seq", "log_pos", "row_idx", "op", "database", "table", "image"]
 
 
-def select_image(changes: DataFrame, update_image: str = "after") -> DataFrame:
+def select_image(changes: DataFrame, update_image: str = "after", extra: tuple[str, ...] = ()) -> DataFrame:
     """The image rules and payloads see: the new row of an insert, the old row
     of a delete, and for an update its ``update_image`` side ("after" by
     default; "before" exposes the old row instead)."""
@@ -21,7 +21,7 @@ def select_image(changes: DataFrame, update_image: str = "after") -> DataFrame:
         .when(F.col("op") == "delete", F.col("before"))
         .otherwise(F.col(update_image))
     )
-    return changes.select(*IMAGE_COLUMNS[:-1], image.alias("image"))
+    return changes.select(*IMAGE_COLUMNS[:-1], image.alias("image"), *extra)
 
 
 def _typed(cell: Column, code: int, meta: bytes | None = None) -> tuple[Column, str]:

@@ -62,7 +62,10 @@ def test_null_is_empty_text_and_zero_against_literals(spark):
 def test_two_valued_logic_between_columns(spark):
     rows = [(1, None, None), (2, 5, None)]
     schema = "k int, a int, b int"
-    df_rows = lambda op: sorted(r[0] for r in matches(spark, cmp("$$1", op, "$$2"), rows, schema))
+
+    def df_rows(op):
+        return sorted(r[0] for r in matches(spark, cmp("$$1", op, "$$2"), rows, schema))
+
     assert df_rows("=") == [1]
     assert df_rows("!=") == [2]
     assert df_rows(">") == []

@@ -41,23 +41,23 @@ def text_encoder(ranks: bytes) -> Callable[[list[str]], Iterable[bytes]]:
     def whole(text: str) -> bytes:
         return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
-    def learn(words: set[str]) -> None:
-        plain = [w for w in words if w and len(w.split()) == 1 and not w[0].isspace() and not w[-1].isspace()]
+    def learn(words: list[str]) -> None:
+        plain = [w for w in words if w.split() == [w]]
         ids = np.array(encoding.encode_ordinary("".join(f" {w}\n" for w in plain) + "."), "<u4")
         ends = np.flatnonzero(ids == newline) * 4
         data, start = ids.tobytes(), 0
         for word, end in zip(plain, ends.tolist(), strict=True):
             known[word] = data[start:end]
             start = end + 4
-        for word in words.difference(plain):
+        for word in set(words).difference(plain):
             known[word] = whole(" " + word)
 
     def encode(texts: list[str]) -> Iterable[bytes]:
         split = [None if _UNSAFE_SPACE.search(t) else t.split(" ") for t in texts]
         words = set().union(*(w[1:] for w in split if w))
-        if len(known) + len(words - known.keys()) > REMEMBERED_WORDS:
+        if len(known) + len(words) > REMEMBERED_WORDS:
             known.clear()
-        if new := words - known.keys():
+        if new := [w for w in words if w not in known]:
             learn(new)
         for text, parts in zip(texts, split, strict=True):
             yield whole(text) if parts is None else whole(parts[0]) + b"".join([known[w] for w in parts[1:]])

@@ -105,25 +105,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     ``pieces`` needs ``length`` (1 to ``capacity``); every other column is carried along. Offsets in a
     sequence are gapless from 0. Which of two equally long pieces takes which slot carries no meaning.
     """
-    spark = pieces.sparkSession
-    ranked = rank_within(pieces, ["length"], [], "_rank")
+    staged = pieces.withColumn("_piece", F.monotonically_increasing_id()).checkpoint()
+    ranked = rank_within(staged.select("_piece", "length"), ["length"], [], "_rank")
     # One row for each length up to the capacity, whatever the number of documents.
     counts = {r["length"]: r["count"] for r in ranked.groupBy("length").count().collect()}
-    slots = spark.createDataFrame(planned_slots(counts, capacity), SLOTS).withColumnRenamed("length", "_length")
+    slots = pieces.sparkSession.createDataFrame(planned_slots(counts, capacity), SLOTS).alias("slot")
     inside = F.col("_rank") - F.col("from_rank")
-    return (
-        ranked.join(
-            F.broadcast(slots),
-            (F.col("length") == F.col("_length")) & (inside >= 0) & (F.col("_rank") < F.col("to_rank")),
-        )
-        .withColumns(
-            {
-                "sequence_id": F.col("first_sequence") + F.expr("(_rank - from_rank) div per_sequence"),
-                "offset": F.col("first_offset") + (inside % F.col("per_sequence")) * F.col("length"),
-            }
-        )
-        .drop("_rank", *(name for name in slots.columns))
-    )
+    fits = (F.col("slot.length") == F.col("piece.length")) & (inside >= 0) & (F.col("_rank") < F.col("to_rank"))
+    placed = ranked.alias("piece").join(F.broadcast(slots), fits)
+    return staged.join(
+        placed.select(
+            "_piece",
+            F.expr("first_sequence + (_rank - from_rank) div per_sequence").alias("sequence_id"),
+            (F.col("first_offset") + inside % F.col("per_sequence") * F.col("piece.length")).alias("offset"),
+        ),
+        "_piece",
+    ).drop("_piece")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

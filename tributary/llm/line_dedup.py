@@ -22,10 +22,10 @@ _SHARED = "shiftleft(1, cast(floor(log2({n})) AS int) - 1)"
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Every line of at least ``min_words`` words with its document ``row``, place ``at``, and ``place`` in the corpus."""
     lines = docs.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     return (
         lines.withColumn("place", F.struct("doc_id", F.monotonically_increasing_id().alias("n")))
-        .withColumn("words", F.split("line", " "))
-        .where(F.size("words") >= min_words)
+        .where(spaces >= min_words - 1)
         .withColumn("key", F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b")))
     )
 
@@ -37,13 +37,16 @@ def _with_possible_partner(lines: DataFrame) -> DataFrame:
         shared = _SHARED.format(n=shorter)
         ends += [f"xxhash64(1, {shared}, slice(words, 1, {shared}))"]
         ends += [f"xxhash64(2, {shared}, slice(words, -{shared}, {shared}))"]
-    hashed = lines.select("key", "place", *[F.expr(end).alias(f"end{i}") for i, end in enumerate(ends)])
+    hashed = lines.withColumn("words", F.split("line", " ")).select(
+        "key", "place", *[F.expr(end).alias(f"end{i}") for i, end in enumerate(ends)]
+    )
     names = [f"end{i}" for i in range(len(ends))]
     distinct = hashed.groupBy("key").agg(F.min("place").alias("place"), *[F.min(n).alias(n) for n in names])
     ends = distinct.select("place", F.explode(F.array_distinct(F.array(*names))).alias("end")).checkpoint()
     common = ends.groupBy("end").agg(F.count("*").alias("lines")).where("lines > 1")
     places = ends.join(common, "end").select("place").distinct()
-    return lines.join(places, "place").select("place", "key", "words").checkpoint()
+    found = lines.select("place", "key", "line").join(places, "place")
+    return found.select("place", "key", F.split("line", " ").alias("words")).checkpoint()
 
 
 def _variants(lines: DataFrame) -> DataFrame:
@@ -128,7 +131,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     redundant = edited.select("key", F.lit(True).alias("edited"), "first").unionByName(
         copied.select("key", F.lit(False).alias("edited"), "first")
     )
-    found = lines.select("row", "at", "place", "key").join(redundant, "key")
+    # Read from a checkpoint, both sides of the join are plain shuffles, and Spark splits a very common line.
+    found = lines.select("row", "at", "place", "key").join(redundant.checkpoint(), "key")
     return found.where("edited OR place <> first").select("row", "at").distinct()
 
 

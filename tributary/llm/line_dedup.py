@@ -24,7 +24,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     lines = docs.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     return (
-        lines.withColumn("place", F.struct("doc_id", F.monotonically_increasing_id().alias("n")))
+        lines.withColumn("place", F.struct("doc_id", "row", "at"))
         .where(spaces >= min_words - 1)
         .withColumn("key", F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b")))
     )
@@ -95,23 +95,15 @@ def _one_edit_apart(a: str, b: str) -> str:
 def _edited(lines: DataFrame) -> DataFrame:
     """``key`` of the lines of which an earlier line is one edit apart."""
     variants = _variants(lines)
-    met = variants.groupBy("variant").agg(
-        F.count("*").alias("lines"),
-        F.min("place").alias("any"),
-        F.min(F.when(F.col("role") == "longer", F.col("place"))).alias("longer"),
-        F.min(F.when(F.col("role") == "shorter", F.col("place"))).alias("shorter"),
-    )
-    earliest = (
-        F.when(F.col("role") == "changed", F.col("any"))
-        .when(F.col("role") == "longer", F.col("shorter"))
-        .otherwise(F.col("longer"))
-    )
-    pairs = (
-        variants.join(met.where("lines > 1"), "variant")
-        .select("place", earliest.alias("earlier"))
-        .where("earlier < place")
-        .distinct()
-    )
+    # All that share a key without the changed word are one edit apart from each other: the earliest will do.
+    changed = variants.where("role = 'changed'")
+    met = changed.groupBy("variant").agg(F.count("*").alias("lines"), F.min("place").alias("earlier"))
+    pairs = changed.join(met.where("lines > 1"), "variant").select("place", "earlier").where("earlier < place")
+    # A longer line meets the one text that it has one word more than, or a few with the same words.
+    longer = variants.where("role = 'longer'").select("variant", F.col("place").alias("long"))
+    shorter = variants.where("role = 'shorter'").select("variant", F.col("place").alias("short"))
+    grown = longer.join(shorter, "variant")
+    pairs = pairs.union(grown.select(F.greatest("long", "short"), F.least("long", "short"))).distinct()
     later = lines.select("place", "key", F.col("words").alias("now"))
     earlier = lines.select(F.col("place").alias("earlier"), F.col("words").alias("before"))
     checked = pairs.join(later, "place").join(earlier, "earlier").where(_one_edit_apart("now", "before"))

@@ -108,15 +108,16 @@ def rated(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO) ->
     counted = (
         with_repeated_words(with_words(docs.select("doc_id", "text")))
         .withColumn("lines", lines)
-        .select(
-            "doc_id",
+        # As generated columns, these stay where they are: a filter on one of them would otherwise be pushed below,
+        # where each array is computed anew for every element of the next.
+        .select("doc_id", F.inline(F.array(F.struct(
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.coalesce(F.regexp_count("text", F.lit(r"[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
             F.coalesce(F.size("lines") - F.size(F.array_distinct("lines")), F.lit(0)).cast("long").alias("n_dup_lines"),
             "n_repeat_words",
             trusted_ratio("words", ratios).alias("ratio"),
-        )
+        ))))
     )
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats).withColumn(

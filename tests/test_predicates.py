@@ -18,33 +18,24 @@ def cmp(left, op, right):
     return {"left": left, "op": op, "right": right}
 
 
-TRUE_CASES = [
-    cmp(10, "=", 10),
-    {"left": cmp(10, "=", 10), "op": "or", "right": cmp(10, "=", 11)},
-    cmp(10, ">=", 9), cmp(10, ">=", 10), cmp(10, ">", 9),
-    cmp(9, "<=", 10), cmp(10, "<=", 10), cmp(9, "<", 10),
-    cmp(9, "=", "9"), cmp("9", "=", 9),
-    cmp(9, ">=", "9"), cmp("9", ">=", 9),
-    cmp("$$0", "=", 10), cmp(10, "=", "$$0"), cmp("$$0", "=", "$$0"), cmp("$$0", "=", "$$1"),
-]
-FALSE_CASES = [
-    cmp(10, "=", 11),
-    {"left": cmp(10, "=", 10), "op": "and", "right": cmp(10, "=", 11)},
-    cmp(10, ">=", 11), cmp(10, ">", 10), cmp(10, ">", 11),
-    cmp(11, "<=", 10), cmp(10, "<", 10), cmp(11, "<", 10),
-    cmp(9, "=", "99"), cmp("9", "=", 99),
-    cmp(9, ">=", "99"), cmp("9", ">=", 99),
-]
-
-
-@pytest.mark.parametrize("where", TRUE_CASES)
-def test_true_cases(spark, where):
-    assert matches(spark, where) == [(10, "10")]
-
-
-@pytest.mark.parametrize("where", FALSE_CASES)
-def test_false_cases(spark, where):
-    assert matches(spark, where) == []
+OPERATORS = {"=": "==", "!=": "!=", "<": "<", "<=": "<=", ">": ">", ">=": ">="}
+
+
+@pytest.mark.parametrize("op", OPERATORS)
+def test_integers_compare_by_value_and_text_by_bytes(spark, op):
+    """Each operator agrees with Python's over values around a column's own, as numbers and as text."""
+    holds = lambda a, b: eval(f"a {OPERATORS[op]} b", {"a": a, "b": b})
+    row = (250, "250")
+    for other in (-3, 99, 250, 1000):
+        assert matches(spark, cmp("$$0", op, other), [row]) == [row] * holds(250, other)
+        assert matches(spark, cmp("$$1", op, str(other)), [row]) == [row] * holds("250", str(other))
+
+
+def test_and_or_nest(spark):
+    rows = [(n, "x" if n % 2 else "y") for n in range(6)]
+    low, high, odd = cmp("$$0", "<", 2), cmp("$$0", ">", 3), cmp("$$1", "=", "x")
+    either = {"left": low, "op": "or", "right": high}
+    assert matches(spark, {"left": either, "op": "and", "right": odd}, rows) == [(1, "x"), (5, "x")]
 
 
 def test_text_comparison_is_bytewise(spark):

@@ -311,7 +311,7 @@ def _trunc_div(x: Column, n: int) -> Column:
 
 
 def _time_seconds(t: Column) -> Column:
-    return F.floor(F.unix_micros(t.cast("timestamp")) / F.lit(1000000)).cast("bigint")
+    return F.unix_seconds(t.cast("timestamp"))
 
 
 def as_int(v: Value) -> Column:
@@ -334,7 +334,7 @@ def as_int(v: Value) -> Column:
             return le_bytes_to_signed(v.b)
         if fam == "bit":
             h = F.hex(v.b)
-            return F.coalesce(F.conv(F.when(h != "", h), 16, -10).cast("bigint"), F.lit(0).cast("bigint"))
+            return _digits_to_long(F.conv(F.when(h != "", h), 16, 10))
         if fam in ("date", "datetime"):
             return _time_seconds(v.t)
         return None
@@ -369,7 +369,7 @@ def as_timestamp(v: Value) -> Column:
     a timestamp cannot hold give NULL.
     """
     secs = as_int(v)
-    from_secs = F.when(F.abs(secs) <= _MAX_SECONDS, F.timestamp_seconds(secs))
+    from_secs = F.when(secs.between(-_MAX_SECONDS, _MAX_SECONDS), F.timestamp_seconds(secs))
 
     def branch(fam):
         if fam in ("date", "datetime"):

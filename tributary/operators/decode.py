@@ -147,38 +147,18 @@ def _decimal_text(buf, off, prec, scale):
 
 
 def _time2_micros(buf, off, fsp):
-    if fsp <= 0:
-        v = int.from_bytes(buf[off : off + 3], "big") - 0x800000
-        packed = v << 24
-        off += 3
-    elif fsp <= 2:
-        intpart = int.from_bytes(buf[off : off + 3], "big") - 0x800000
-        frac = struct.unpack_from(">b", buf, off + 3)[0]
-        if intpart < 0 and frac:
-            intpart += 1
-            frac -= 0x100
-        packed = (intpart << 24) + frac * 10000
-        off += 4
-    elif fsp <= 4:
-        intpart = int.from_bytes(buf[off : off + 3], "big") - 0x800000
-        frac = struct.unpack_from(">h", buf, off + 3)[0]
-        if intpart < 0 and frac:
-            intpart += 1
-            frac -= 0x10000
-        packed = (intpart << 24) + frac * 100
-        off += 5
-    else:
-        packed = int.from_bytes(buf[off : off + 6], "big") - 0x800000000000
-        off += 6
-    neg = packed < 0
-    mag = -packed if neg else packed
-    hms = mag >> 24
-    micros = mag & 0xFFFFFF
-    hour = (hms >> 12) & 0x3FF
-    minute = (hms >> 6) & 0x3F
-    second = hms & 0x3F
-    total = (hour * 3600 + minute * 60 + second) * 1_000_000 + micros
-    return (-total if neg else total), off
+    """Signed microseconds of a TIME value: 24 bits of hours, minutes and seconds, then its fraction.
+
+    Both parts are one number, stored with half its range added so that negative times sort first. The
+    fraction takes a byte for every two digits.
+    """
+    width = (fsp + 1) // 2
+    end = off + 3 + width
+    value = int.from_bytes(buf[off:end], "big") - (1 << (23 + 8 * width))
+    clock, fraction = divmod(abs(value), 1 << (8 * width))
+    seconds = (clock >> 12 & 0x3FF) * 3600 + (clock >> 6 & 0x3F) * 60 + (clock & 0x3F)
+    micros = seconds * 1_000_000 + fraction * 100 ** (3 - width if width else 0)
+    return (-micros if value < 0 else micros), end
 
 
 def _column_spec(code: int, meta: bytes):

@@ -34,8 +34,8 @@ def _resolved(log_events: DataFrame, cluster_by_file: bool) -> DataFrame:
         df = df.repartition("source", "log_file")
     valid = is_valid_event(F.col("event"), F.col("log_pos"))
     return df.groupBy("source", "log_file", "log_pos").agg(
-        F.min(F.when(valid, F.struct("landed_at", "event"))).alias("_best"),
-        F.min(F.struct("landed_at", "event")).alias("_first"),
+        # Valid copies sort before all others, so one copy of the event bytes is shuffled.
+        F.min(F.struct((~F.coalesce(valid, F.lit(False))).alias("broken"), "landed_at", "event")).alias("_best"),
     )
 
 
@@ -48,14 +48,14 @@ def relayed_events_and_rejects(log_events: DataFrame, cluster_by_file: bool = Fa
     error.  Landing order and repeats do not change the result.
     """
     r = _resolved(log_events, cluster_by_file)
-    has_valid = F.col("_best").isNotNull()
+    has_valid = ~F.col("_best.broken")
     return r.select(
         "source",
         "log_file",
         file_seq(F.col("log_file")).alias("file_seq"),
         "log_pos",
-        F.when(has_valid, F.col("_best.landed_at")).otherwise(F.col("_first.landed_at")).alias("landed_at"),
-        F.when(has_valid, F.col("_best.event")).otherwise(F.col("_first.event")).alias("event"),
+        F.col("_best.landed_at").alias("landed_at"),
+        F.col("_best.event").alias("event"),
         F.when(has_valid, F.lit(None).cast("string"))
         .otherwise(F.lit("no valid event at this position: missing, cut short or inconsistent header"))
         .alias("error"),

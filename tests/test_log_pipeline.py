@@ -31,7 +31,7 @@ def small(data_root):
 @pytest.mark.parametrize("job", LOG_JOBS, ids=[j.__name__ for j in LOG_JOBS])
 def test_runs_on_odd_rows(spark, odd, job):
     df = job(spark, odd)
-    assert df.count() >= 0
+    df.write.format("noop").mode("overwrite").save()
 
 
 def test_typed_and_generic_rules_agree(spark, small):

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.session import scratch_path
 from tributary.sources.tables import read_table
 
 MIN_WORDS = 5
+#: Bits of the filter that most lines stop at before their texts are shuffled: at most a million groups of 64.
+FILTER_BITS = 1 << 26
 
 #: Words that two lines within one edit share at the front or the back: a power of two, up to half the shorter line.
 _SHARED = "shiftleft(1, cast(floor(log2({n})) AS int) - 1)"
@@ -30,57 +33,76 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _with_possible_partner(lines: DataFrame) -> DataFrame:
-    """First places and texts of the distinct lines that start or end like another one."""
-    ends = []
-    for shorter in ("size(words)", "size(words) - 1"):  # a partner may have one word less
-        shared = _SHARED.format(n=shorter)
-        ends += [f"xxhash64(1, {shared}, slice(words, 1, {shared}))"]
-        ends += [f"xxhash64(2, {shared}, slice(words, -{shared}, {shared}))"]
+def _ends(shorter: str) -> list[str]:
+    """SQL: hashes of the first and the last ``words`` that a line shares with a partner if the shorter has ``shorter`` words."""
+    shared = _SHARED.format(n=shorter)
+    return [f"xxhash64(1, {shared}, slice(words, 1, {shared}))", f"xxhash64(2, {shared}, slice(words, -{shared}, {shared}))"]
+
+
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct line's ``key``, first ``place``, number of ``copies`` and hashed ``ends``, as a written table."""
+    # A partner with one word less shares another number of words only where the size is a power of two.
+    crosses = "size(words) & (size(words) - 1) = 0"
+    ends = _ends("size(words)") + [f"if({crosses}, {end}, NULL)" for end in _ends("size(words) - 1")]
+    names = [f"end{i}" for i in range(len(ends))]
     hashed = lines.withColumn("words", F.split("line", " ")).select(
-        "key", "place", *[F.expr(end).alias(f"end{i}") for i, end in enumerate(ends)]
+        "key", "place", *[F.expr(end).alias(name) for name, end in zip(names, ends)]
     )
-    names = [f"end{i}" for i in range(len(ends))]
-    distinct = hashed.groupBy("key").agg(F.min("place").alias("place"), *[F.min(n).alias(n) for n in names])
-    ends = distinct.select("place", F.explode(F.array_distinct(F.array(*names))).alias("end")).checkpoint()
+    distinct = hashed.groupBy("key").agg(
+        F.min("place").alias("place"), F.count("*").alias("copies"), *[F.min(n).alias(n) for n in names]
+    )
+    path = scratch_path(lines.sparkSession, "distinct-lines")
+    distinct.select("key", "place", "copies", F.array_compact(F.array(*names)).alias("ends")).write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
+def _possibly_at(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """``lines`` without most of those that are not at one of ``places``; none that is at one is lost.
+
+    The places are marked in a bit set of fixed size, which is small enough to broadcast whatever their number.
+    """
+    bit = F.pmod(F.xxhash64("place"), F.lit(FILTER_BITS))
+    marked = (
+        places.select(bit.alias("bit"))
+        .groupBy(F.shiftright("bit", 6).alias("group"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 AS int)))").alias("bits"))
+    )
+    hashed = lines.withColumn("bit", bit).withColumn("group", F.shiftright("bit", 6))
+    return hashed.join(F.broadcast(marked), "group").where("getbit(bits, cast(bit & 63 AS int)) = 1").select(lines.columns)
+
+
+def _with_possible_partner(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """First places and words of the distinct lines that start or end like another one."""
+    ends = distinct.select("place", "key", F.explode("ends").alias("end"))
     common = ends.groupBy("end").agg(F.count("*").alias("lines")).where("lines > 1")
-    places = ends.join(common, "end").select("place").distinct()
-    found = lines.select("place", "key", "line").join(places, "place")
+    places = ends.join(common, "end").select("place", "key").distinct().checkpoint()
+    found = _possibly_at(lines.select("place", "line"), places).join(places, "place")
     return found.select("place", "key", F.split("line", " ").alias("words")).checkpoint()
 
 
-def _variants(lines: DataFrame) -> DataFrame:
-    """``place`` of each line with the hashed ``variant`` keys of its one-edit neighbourhood.
+def _variants(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``place`` of each line with the hashed ``variant`` keys of its one-edit neighbourhood, by role.
 
-    Lines that differ in one word share the hash without that word; a line with one word more shares, without
-    it, the hash of the shorter line. Word hashes are combined by exclusive or, which makes leaving a word out
-    as cheap for a very long line; the first hash binds each word to its place, the second to the half of the
-    line that stays whole.
+    The roles: a line with one word *changed*, the *longer* and the *shorter* of two lines. Lines that differ in
+    one word share the hash without that word; a line with one word more shares, without it, the hash of the
+    shorter line. Word hashes are combined by exclusive or, which makes leaving a word out as cheap for a very
+    long line; the first hash binds each word to its place, the second to the half of the line that stays whole.
     """
     fold = "aggregate({words}, 0L, (a, h) -> a ^ h)"
-    ends = {}
-    for size, names in (("size(words)", ("front", "back")), ("size(words) - 1", ("less_front", "less_back"))):
-        shared = _SHARED.format(n=size)
-        ends[names[0]] = F.expr(f"xxhash64(1, slice(words, 1, {shared}))")
-        ends[names[1]] = F.expr(f"xxhash64(2, slice(words, -{shared}, {shared}))")
-    hashed = (
-        lines.withColumns(ends)
-        .withColumn("n", F.size("words"))
-        .withColumn("placed", F.expr("transform(words, (w, i) -> xxhash64(w, i))"))
-        .withColumn("loose", F.expr("transform(words, w -> xxhash64(w))"))
-        .withColumn("all_placed", F.expr(fold.format(words="placed")))
-        .withColumn("all_loose", F.expr(fold.format(words="loose")))
-    )
+    sized = lines.withColumn("n", F.size("words"))
+    placed = sized.withColumn("hashes", F.expr("transform(words, (w, i) -> xxhash64(w, i))"))
+    loose = sized.withColumn("hashes", F.expr("transform(words, w -> xxhash64(w))"))
+    placed, loose = (h.withColumn("all", F.expr(fold.format(words="hashes"))) for h in (placed, loose))
+    front, back = _ends("n")
+    less_front, less_back = _ends("n - 1")
     # A word left out of the front half leaves the back whole, and the other way round.
     half = "if(2 * i < n, less_back, less_front)"
-    keys = F.expr(
-        f"""concat(
-            transform(placed, (h, i) -> struct(xxhash64(n, i, all_placed ^ h) AS variant, 'changed' AS role)),
-            transform(loose, (h, i) -> struct(xxhash64(n - 1, {half}, all_loose ^ h) AS variant, 'longer' AS role)),
-            transform(array(front, back), s -> struct(xxhash64(n, s, all_loose) AS variant, 'shorter' AS role))
-        )"""
+    longer = loose.withColumns({"less_front": F.expr(less_front), "less_back": F.expr(less_back)})
+    return (
+        placed.select("place", F.expr("explode(transform(hashes, (h, i) -> xxhash64(n, i, all ^ h)))").alias("variant")),
+        longer.select("place", F.expr(f"explode(transform(hashes, (h, i) -> xxhash64(n - 1, {half}, all ^ h)))").alias("variant")),
+        loose.select("place", F.expr(f"explode(transform(array({front}, {back}), s -> xxhash64(n, s, all)))").alias("variant")),
     )
-    return hashed.select("place", F.explode(keys).alias("v")).select("place", "v.*")
 
 
 def _one_edit_apart(a: str, b: str) -> str:
@@ -94,15 +116,12 @@ def _one_edit_apart(a: str, b: str) -> str:
 
 def _edited(lines: DataFrame) -> DataFrame:
     """``key`` of the lines of which an earlier line is one edit apart."""
-    variants = _variants(lines)
+    changed, longer, shorter = _variants(lines)
     # All that share a key without the changed word are one edit apart from each other: the earliest will do.
-    changed = variants.where("role = 'changed'")
     met = changed.groupBy("variant").agg(F.count("*").alias("lines"), F.min("place").alias("earlier"))
     pairs = changed.join(met.where("lines > 1"), "variant").select("place", "earlier").where("earlier < place")
     # A longer line meets the one text that it has one word more than, or a few with the same words.
-    longer = variants.where("role = 'longer'").select("variant", F.col("place").alias("long"))
-    shorter = variants.where("role = 'shorter'").select("variant", F.col("place").alias("short"))
-    grown = longer.join(shorter, "variant")
+    grown = longer.withColumnRenamed("place", "long").join(shorter.withColumnRenamed("place", "short"), "variant")
     pairs = pairs.union(grown.select(F.greatest("long", "short"), F.least("long", "short"))).distinct()
     later = lines.select("place", "key", F.col("words").alias("now"))
     earlier = lines.select(F.col("place").alias("earlier"), F.col("words").alias("before"))
@@ -117,8 +136,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     of fewer than ``min_words`` words, split at single spaces, repeat by chance and are never redundant.
     """
     lines = _lines(docs, min_words)
-    edited = _edited(_with_possible_partner(lines)).withColumn("first", F.lit(None).cast(lines.schema["place"].dataType))
-    copied = lines.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    distinct = _distinct_lines(lines)
+    edited = _edited(_with_possible_partner(lines, distinct)).withColumn("first", F.lit(None).cast(lines.schema["place"].dataType))
+    copied = distinct.where("copies > 1").withColumnRenamed("place", "first")
     # A key that is in both goes by the missing place: none of its lines is early enough to stay.
     redundant = edited.select("key", F.lit(True).alias("edited"), "first").unionByName(
         copied.select("key", F.lit(False).alias("edited"), "first")

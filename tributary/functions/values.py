@@ -224,26 +224,64 @@ def _by_family(v: Value, branch, default: Column) -> Column:
 # ---------------------------------------------------------------- rendering
 
 
+def _large_double_digits(a: Column) -> Column:
+    """The digits of a double from 2**63 up, exactly.
+
+    Its leading bits, an exact long, are held as groups of nine digits, lowest first, and doubled up to size.
+    """
+    group = 1_000_000_000
+    doublings = F.floor(F.log2(a)).cast("int") - 55
+    head = (a / F.pow(F.lit(2.0), doublings)).cast("bigint")
+    groups = F.array(head % group, _int_div(head, group))
+    steps = F.concat(F.array_repeat(F.lit(25), F.floor(doublings / 25).cast("int")), F.array(doublings % 25))
+
+    def grown(number, doublings):
+        factor = F.pow(F.lit(2.0), doublings).cast("bigint")
+
+        def carry_on(done, digits):
+            total = digits * factor + done["carry"]
+            groups = F.array_append(done["groups"], total % group)
+            return F.struct(groups.alias("groups"), _int_div(total, group).alias("carry"))
+
+        start = F.struct(F.array().cast("array<bigint>").alias("groups"), F.lit(0).cast("bigint").alias("carry"))
+        return F.aggregate(number, start, carry_on, lambda done: F.array_append(done["groups"], done["carry"]))
+
+    written = F.transform(F.reverse(F.aggregate(steps, groups, grown)), lambda g: F.lpad(g.cast("string"), 9, "0"))
+    return F.regexp_replace(F.array_join(written, ""), "^0+", "")
+
+
 def render_double(d: Column) -> Column:
-    """A double with exactly six decimals, correctly rounded, like C's ``%f``.
+    """A double with exactly six decimals, correctly rounded from its binary value, like C's ``%f``.
 
-    ``format_number`` rounds half-even on the exact binary value; it is exact
-    below 2**53, and integers up to 2**63 are printed from their exact long.
+    The fraction is scaled to millionths in two parts of 26 bits, which keeps every product exact.
     """
-    fixed = F.regexp_replace(F.format_number(d, 6), ",", "")
     a = F.abs(d)
+    whole = F.floor(a)
+    bits = (a - whole) * float(2**26)
+    high = F.floor(bits)
+    scaled = high * 1_000_000
+    below = scaled.bitwiseAND(F.lit(2**26 - 1).cast("bigint"))
+    over_half = (below - 2**25).cast("double") + (bits - high) * 1e6
+    cut = F.shiftright(scaled, 26)
+    millionths = cut + F.when(over_half > 0, 1).when(over_half == 0, cut % 2).otherwise(0)
+    carried = whole + F.when(millionths == 1_000_000, 1).otherwise(0)
+    negative = (d < 0) | ((d == 0) & (d.cast("string") == "-0.0"))
+    digits = (
+        F.when(a < _TWO_53, F.concat(carried.cast("string"), F.lit("."), F.lpad((millionths % 1_000_000).cast("string"), 6, "0")))
+        .when(a < _TWO_63, F.concat(a.cast("bigint").cast("string"), F.lit(".000000")))
+        .otherwise(F.concat(_large_double_digits(a), F.lit(".000000")))
+    )
     return (
         F.when(F.isnan(d), F.lit("nan"))
         .when(d == float("inf"), F.lit("inf"))
         .when(d == float("-inf"), F.lit("-inf"))
-        .when((a >= _TWO_53) & (a < _TWO_63), F.concat(d.cast("bigint").cast("string"), F.lit(".000000")))
-        .otherwise(fixed)
+        .otherwise(F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), digits))
     )
 
 
 def _int_div(x: Column, n: int) -> Column:
-    """``x`` (non-negative) divided by ``n``, rounded down, exactly (via decimals)."""
-    return F.floor(x.cast("decimal(20,0)") / F.lit(n).cast("decimal(20,0)")).cast("bigint")
+    """``x`` (non-negative) divided by ``n``, rounded down, exactly."""
+    return F.call_function("div", x, F.lit(n))
 
 
 def _two_digits(x: Column) -> Column:
@@ -418,8 +456,7 @@ def _int_le_bytes(i: Column, width: Column) -> Column:
 def _enum_width(v: Value) -> Column:
     """Byte width of an ENUM (1 or 2) or SET (1, 2, 3, 4 or 8) value.
 
-    Cells do not keep the declared width, so the narrowest width that holds
-    the value is used.
+    For values without a layout: the narrowest width that holds the value.
     """
     set_width = F.when(v.i < 256, 1).when(v.i < 65536, 2).when(v.i < 16777216, 3).when(v.i < 4294967296, 4).otherwise(8)
     enum_width = F.when(v.i < 256, 1).otherwise(2)
@@ -428,16 +465,19 @@ def _enum_width(v: Value) -> Column:
     return set_width if v.code == SET else enum_width
 
 
-def as_bytes(v: Value) -> Column:
+def as_bytes(v: Value, width: Column | None = None) -> Column:
     """Raw bytes of BLOB, BIT, VARCHAR, ENUM and SET values; eight
-    little-endian bytes for FLOAT and DOUBLE; empty for everything else."""
+    little-endian bytes for FLOAT and DOUBLE; empty for everything else.
+
+    ``width`` is the declared byte width of an ENUM or SET, where a layout tells it.
+    """
     empty = F.lit(bytearray()).cast("binary")
 
     def branch(fam):
         if fam in ("blob", "opaque", "bit", "varchar"):
             return v.b
         if fam == "enum":
-            return _int_le_bytes(v.i, _enum_width(v))
+            return _int_le_bytes(v.i, _enum_width(v) if width is None else width)
         if fam == "float":
             return double_le_bytes(v.d)
         return None

@@ -382,7 +382,8 @@ def _column_vs_literal(row: RowAccess, pos: int, op: str, lit: Lit) -> Column:
     return _cmp(V.as_text(v), op, F.lit(lit.value))
 
 
-_INT_LIKE = V.FAMILIES["int"] + V.FAMILIES["enum"] + V.FAMILIES["bit"] + V.FAMILIES["date"] + V.FAMILIES["datetime"] + V.FAMILIES["time"]
+_INT_LIKE = V.FAMILIES["int"] + V.FAMILIES["enum"] + V.FAMILIES["bit"] + V.FAMILIES["time"]
+_INSTANTS = V.FAMILIES["date"] + V.FAMILIES["datetime"]
 _DOUBLE_LIKE = V.FAMILIES["float"] + V.FAMILIES["decimal"]
 
 
@@ -398,12 +399,18 @@ def _column_vs_column(row: RowAccess, a: int, op: str, b: int) -> Column:
         compared = (
             F.when(lv.code.isin(*_INT_LIKE), raw(V.as_int))
             .when(lv.code.isin(*_DOUBLE_LIKE), raw(V.as_double))
+            .when(lv.code.isin(*_INSTANTS), F.coalesce(raw(V.as_timestamp), F.lit(False)))
+            .when(lv.code.isin(*V.FAMILIES["blob"]), raw(V.as_bytes))
             .otherwise(raw(V.as_text))
         )
     elif lv.code in _INT_LIKE:
         compared = raw(V.as_int)
     elif lv.code in _DOUBLE_LIKE:
         compared = raw(V.as_double)
+    elif lv.code in _INSTANTS:  # a number beyond all timestamps is none of them
+        compared = F.coalesce(raw(V.as_timestamp), F.lit(False))
+    elif lv.code in V.FAMILIES["blob"]:
+        compared = raw(V.as_bytes)
     else:
         compared = raw(V.as_text)
     if base == "=":

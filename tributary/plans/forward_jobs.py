@@ -23,7 +23,6 @@ from tributary.operators.binding import bind_rejects, bind_schema
 from tributary.operators.decode import changes_of, decode_bound, decode_rejects
 from tributary.operators.images import select_image
 from tributary.operators.payloads import batch_payloads
-from tributary.plans.sizing import bounded_broadcast
 from tributary.session import scratch_path
 from tributary.sinks.http import delivery_rejects, deliver
 from tributary.sources import relay, segments
@@ -60,15 +59,16 @@ def payloads_of_events(events: DataFrame, rules: R.RuleSet, start: DataFrame | N
     bound = bind_schema(events)
     unbound = bind_rejects(bound)
     todo = bound.where(F.col("map_log_pos").isNotNull())
-    selector = R.table_selector(rules)
-    if selector is not None:
-        todo = todo.where(selector)
     if start is not None:
         s = start.select("source", F.col("file_seq").alias("_s_seq"), F.col("log_pos").alias("_s_pos"))
-        todo = todo.join(bounded_broadcast(s, 100_000), "source").where(
+        todo = todo.join(s, "source").where(
             (F.col("file_seq") > F.col("_s_seq")) | ((F.col("file_seq") == F.col("_s_seq")) & (F.col("log_pos") > F.col("_s_pos")))
         ).drop("_s_seq", "_s_pos")
-    decoded = _stage(decode_bound(todo).drop("layout"), "decoded")
+    decoded = decode_bound(todo).drop("layout")
+    selector = R.table_selector(rules)
+    if selector is not None:  # undecodable events of every table are rejects
+        decoded = decoded.where(selector | F.col("error").isNotNull())
+    decoded = _stage(decoded, "decoded")
     images = select_image(changes_of(decoded))
     records = R.rules_on_cells(images, rules, keep=["source", "log_file", "file_seq", "log_pos", "row_idx"])
     payloads = batch_payloads(records, ["source", "log_file", "file_seq", "log_pos"], ["row_idx"])
@@ -107,9 +107,10 @@ def forward_archive(
 
 
 def http_sink(spark: SparkSession, tables_dir: str, rule_set: str = "customer-sync", endpoint: str | None = None) -> DataFrame:
-    """Deliver the payloads of a forward run; one ledger row per payload."""
-    payloads, _ = archive_payloads(spark, tables_dir, rule_set)
+    """Deliver the payloads of a forward run; one ledger row per payload. Rejects are written beside the run."""
+    payloads, rejects = archive_payloads(spark, tables_dir, rule_set)
     ledger = deliver(payloads, _endpoint(spark, endpoint))
+    _stage(_union([rejects, delivery_rejects(ledger)]), "rejects")
     return ledger.select("source", "log_file", "log_pos", "delivered", "attempts")
 
 
@@ -155,12 +156,13 @@ def forward_from_resume_point(
     earliest = saves.groupBy("source").agg(F.min(F.struct("_c_seq", "_c_pos")).alias("_m")).select(
         "source", F.col("_m._c_seq").alias("file_seq"), F.col("_m._c_pos").alias("log_pos")
     )
-    payloads, _ = relayed_payloads(spark, tables_dir, rules, earliest)
-    per_consumer = payloads.join(bounded_broadcast(saves, 1_000_000), "source").where(
+    payloads, rejects = relayed_payloads(spark, tables_dir, rules, earliest)
+    per_consumer = payloads.join(saves, "source").where(
         (F.col("file_seq") > F.col("_c_seq")) | ((F.col("file_seq") == F.col("_c_seq")) & (F.col("log_pos") > F.col("_c_pos")))
     )
     sent = _stage(per_consumer.select("consumer", *PAYLOAD_COLUMNS), "consumer-payloads")
     ledger = deliver(sent, _endpoint(spark, endpoint), keys=("consumer", "source"))
+    _stage(_union([rejects, delivery_rejects(ledger)]), "rejects")
     last = ledger.where("delivered").groupBy("consumer", "source").agg(F.max(F.struct("file_seq", "log_pos", "log_file")).alias("_m"))
     _stage(
         last.select(

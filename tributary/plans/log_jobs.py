@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions import values as V
+from tributary.functions.binary import byte_at
 from tributary.operators import headers as H
 from tributary.operators import rules as R
 from tributary.operators.binding import bind_rejects, bind_schema as bind
@@ -30,6 +31,7 @@ from tributary.operators.decode import changes_of, decode_bound, decode_rejects
 from tributary.operators.images import select_image as choose_image
 from tributary.operators.images import typed_orders, update_changes
 from tributary.operators.payloads import record_json
+from tributary.session import scratch_path
 from tributary.sources import relay, segments
 from tributary.sources.listings import consumer_lag as lag_of
 from tributary.sources.listings import latest_listed_position as listed_start
@@ -239,7 +241,16 @@ def as_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def as_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cells(spark, tables_dir, "value", V.as_bytes)
+    """Raw bytes of every cell; ENUM and SET cells have the width that their table map declares."""
+    known = decoded(spark, tables_dir).where(F.col("error").isNull())
+    images = choose_image(known, extra=("layout",)).select(
+        "source", "log_file", "log_pos", "row_idx", F.posexplode(F.arrays_zip("image", "layout")).alias("col_idx", "c")
+    )
+    width = F.greatest(F.coalesce(byte_at(F.col("c.layout.meta"), 1), F.lit(1)), F.lit(1))
+    value = V.as_bytes(V.cell_value(F.col("c.image")), width)
+    return images.select(
+        "source", "log_file", "log_pos", "row_idx", "col_idx", F.col("c.image.type_code").alias("type_code"), value.alias("value")
+    )
 
 
 def typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +297,7 @@ def _rejects_union(frames: list[DataFrame]) -> DataFrame:
 
 
 def isolate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every input the decoding could not use, once, with its stage and reason."""
+    """Every input the decoding could not use, once, with its stage and reason; written as a table of rejects."""
     split = segments.split_segments(segments.longest_copies(read_table(spark, tables_dir, "log_segments")))
     resolved = relay.relayed_events_and_rejects(read_table(spark, tables_dir, "log_events"))
     events = (
@@ -295,7 +306,7 @@ def isolate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(resolved.where(F.col("error").isNull()).select(*EVENT_COLUMNS))
     )
     bound = bind(events)
-    return _rejects_union(
+    rejects = _rejects_union(
         [
             segments.scan_rejects(split),
             relay.relay_rejects(resolved),
@@ -303,6 +314,9 @@ def isolate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
             decode_rejects(decode_bound(bound)),
         ]
     )
+    path = scratch_path(spark, "rejects")
+    rejects.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -191,7 +191,7 @@ FROM recs GROUP BY event_no
 def batch_payloads(spark: SparkSession, tables_dir: str, rules: dict = PAYLOAD_RULES, keys_per_event: int = 50) -> DataFrame:
     """Orders grouped into events of ``keys_per_event`` keys; one JSON array per event."""
     orders = read_table(spark, tables_dir, "orders")
-    event_no = F.floor(F.col("o_orderkey") / keys_per_event).cast("bigint").alias("event_no")
+    event_no = F.call_function("div", F.col("o_orderkey"), F.lit(keys_per_event)).cast("bigint").alias("event_no")
     records = R.rules_on_table(orders, "shop", "orders", R.parse_rules(rules), keep=[event_no, F.col("o_orderkey")])
     return gather_payloads(records, ["event_no"], ["o_orderkey"])
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.binary import byte_at, file_seq
-from tributary.plans.sizing import bounded_broadcast
 
 MAGIC = b"\xfebin"
 HEADER_LEN = 19
@@ -83,16 +82,15 @@ def _chosen_copies(segments: DataFrame) -> DataFrame:
     )
 
 
-def longest_copies(segments: DataFrame, max_broadcast_files: int = 2_000_000) -> DataFrame:
+def longest_copies(segments: DataFrame) -> DataFrame:
     """The content of the longest copy of every log file.
 
     Columns: path, source, log_file, file_seq, modified_at, length, copies, content.
     """
-    chosen = bounded_broadcast(_chosen_copies(segments), max_broadcast_files)
     content = segments.select(
         "content", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    return content.join(chosen, ["_file", "_row"]).select(
+    return content.join(_chosen_copies(segments), ["_file", "_row"]).select(
         "path",
         "source",
         "log_file",

@@ -16,10 +16,13 @@ def test_every_pair_within_one_word_is_found(spark):
     texts = [(d, "\n".join(lines())) for d in range(150)]
     long = [f"w{i}" for i in range(3000)]  # one very long line, then with a word changed, added and lost
     texts += [(200, " ".join(long)), (201, " ".join([*long[:9], "x", *long[10:]])), (202, " ".join([*long, "x"])), (203, " ".join(long[1:]))]
-    earlier, want = [], set()
+    earlier, seen, want = [], set(), set()
     for doc, text in texts:
         for at, line in enumerate(text.split("\n")):
             words = line.split(" ")
+            if line in seen:
+                want.add((doc, at))
+            seen |= {line} - {""}
             if len(words) >= 5:
                 if any(_near(words, e) for e in earlier):
                     want.add((doc, at))
@@ -36,7 +39,7 @@ def test_texts_keep_their_other_lines_and_columns(spark):
         (3, "this line stands in most texts", 1, "c"),
         (4, None, None, "d"),
         (5, "", 0, "e"),
-        (5, "short\nshort", 11, None),
+        (5, "short\n\n \n\n \nshort", 16, None),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, line string")
     got = without_repeated_lines(docs)
@@ -48,8 +51,21 @@ def test_texts_keep_their_other_lines_and_columns(spark):
             (3, "", 0, "c"),
             (4, None, None, "d"),
             (5, "", 0, "e"),
-            (5, "short\nshort", 11, None),
+            (5, "short\n\n \n\n ", 11, None),
         ],
         key=str,
     )
     assert without_repeated_lines(docs.where("false")).count() == 0
+
+
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    texts = [
+        "All rights reserved.\n本网站的所有内容均受版权法保护\nname\tcity\tyear\tprice\tcolour\n第一章完\nhttps://example.com/page/1",
+        "All rights reserved.\n本网站的所有内容均受版权法保护\nname\tcity\tyear\tprice\tcolour\n第一章完\nhttps://example.com/page/1",
+        "All rights deserved.\n本网站的所有内容都受版权法保护\nname\tcity\tyear\tprice\tsize\n第二章完\nhttps://example.com/page/2",
+        "สงวนลิขสิทธิ์ตามกฎหมายทุกประการ\n" * 2,
+    ]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, doc_id long, text string")
+    # The third text has one word or character changed in each line; only its longer lines count as repeats.
+    want = {(1, 0), (1, 1), (1, 2), (1, 3), (1, 4), (2, 1), (2, 2), (3, 1)}
+    assert {(r.row, r.at) for r in repeated_lines(docs).collect()} == want

@@ -1,6 +1,6 @@
 """Removing lines that repeat across documents, word for word or with one word changed.
 
-Two lines are within one edit if leaving out one word of each, or of the longer one, makes them equal. So each
+Exact copies are found by the hash of the line, whatever its length. Two longer lines are within one edit if leaving out one word of each, or of the longer one, makes them equal. So each
 line is keyed by its neighbourhood: hashes of all its variants with one word left out. Lines that share a key
 are compared word by word, and every line with an earlier partner goes. Only lines that share their first or
 last words with another can have a partner, so only these emit variants. All steps are native expressions.
@@ -8,45 +8,65 @@ last words with another can have a partner, so only these emit variants. All ste
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.session import scratch_path
 from tributary.sources.tables import read_table
 
+#: Words from which on lines with one word changed count as repeats; shorter ones differ by what they say.
 MIN_WORDS = 5
+#: Characters that make up for a word in scripts written without spaces.
+CHARS_PER_WORD = 2
 #: Bits of the filter that most lines stop at before their texts are shuffled: at most a million groups of 64.
 FILTER_BITS = 1 << 26
 
 #: Words that two lines within one edit share at the front or the back: a power of two, up to half the shorter line.
 _SHARED = "shiftleft(1, cast(floor(log2({n})) AS int) - 1)"
 
+#: Thai and Lao, Burmese, Khmer, Japanese and Chinese characters, for a Java character class.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line of at least ``min_words`` words with its document ``row``, place ``at``, and ``place`` in the corpus."""
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank with its ``place`` in the corpus and the ``key`` that its copies share."""
     lines = docs.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    return (
-        lines.withColumn("place", F.struct("doc_id", "row", "at"))
-        .where(spaces >= min_words - 1)
-        .withColumn("key", F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b")))
+    return lines.where(F.col("line").rlike(r"[^\s\p{Z}]")).select(
+        "line",
+        F.struct("doc_id", "row", "at").alias("place"),
+        F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b")).alias("key"),
     )
 
 
+def _words() -> Column:
+    """Words of ``line``, split at single spaces or tabs; each character of a script without spaces is one."""
+    characters = F.regexp_extract_all("line", F.lit(rf"[{_UNSPACED}]|[^\s\p{{Z}}{_UNSPACED}]+"), F.lit(0))
+    spaced = F.split(F.replace("line", F.lit("\t"), F.lit(" ")), " ")
+    return F.when(F.col("line").rlike(f"[{_UNSPACED}]"), characters).otherwise(spaced)
+
+
+def _min_size(min_words: int) -> Column:
+    """Least size of ``_words`` for a line of ``min_words`` words."""
+    return F.when(F.col("line").rlike(f"[{_UNSPACED}]"), CHARS_PER_WORD * min_words).otherwise(min_words)
+
+
 def _ends(shorter: str) -> list[str]:
     """SQL: hashes of the first and the last ``words`` that a line shares with a partner if the shorter has ``shorter`` words."""
     shared = _SHARED.format(n=shorter)
     return [f"xxhash64(1, {shared}, slice(words, 1, {shared}))", f"xxhash64(2, {shared}, slice(words, -{shared}, {shared}))"]
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line's ``key``, first ``place``, number of ``copies`` and hashed ``ends``, as a written table."""
+def _distinct_lines(lines: DataFrame, min_words: int) -> DataFrame:
+    """Each distinct line's ``key``, first ``place``, number of ``copies`` and hashed ``ends``, as a written table.
+
+    Lines of fewer than ``min_words`` words have no ``ends``.
+    """
     # A partner with one word less shares another number of words only where the size is a power of two.
     crosses = "size(words) & (size(words) - 1) = 0"
     ends = _ends("size(words)") + [f"if({crosses}, {end}, NULL)" for end in _ends("size(words) - 1")]
     names = [f"end{i}" for i in range(len(ends))]
-    hashed = lines.withColumn("words", F.split("line", " ")).select(
-        "key", "place", *[F.expr(end).alias(name) for name, end in zip(names, ends)]
+    hashed = lines.withColumns({"words": _words(), "least": _min_size(min_words)}).select(
+        "key", "place", *[F.expr(f"if(size(words) >= least, {end}, NULL)").alias(name) for name, end in zip(names, ends)]
     )
     distinct = hashed.groupBy("key").agg(
         F.min("place").alias("place"), F.count("*").alias("copies"), *[F.min(n).alias(n) for n in names]
@@ -77,7 +97,7 @@ def _with_possible_partner(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     common = ends.groupBy("end").agg(F.count("*").alias("lines")).where("lines > 1")
     places = ends.join(common, "end").select("place", "key").distinct().checkpoint()
     found = _possibly_at(lines.select("place", "line"), places).join(places, "place")
-    return found.select("place", "key", F.split("line", " ").alias("words")).checkpoint()
+    return found.select("place", "key", _words().alias("words")).checkpoint()
 
 
 def _variants(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -132,11 +152,13 @@ def _edited(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``row`` and ``at`` of every line of ``docs`` (``row``, ``doc_id``, ``text``) that an earlier one makes redundant.
 
-    The earliest line is that of the smallest ``doc_id`` (NULL before all), then the first in the input. Lines
-    of fewer than ``min_words`` words, split at single spaces, repeat by chance and are never redundant.
+    The earliest line is that of the smallest ``doc_id`` (NULL before all), then the first in the input. An
+    exact copy of any line that is not blank is redundant; a line with one word changed, added or lost only if
+    both have ``min_words`` words. In scripts without spaces, characters take the place of words, and the
+    least length is CHARS_PER_WORD times as many.
     """
-    lines = _lines(docs, min_words)
-    distinct = _distinct_lines(lines)
+    lines = _lines(docs)
+    distinct = _distinct_lines(lines, min_words)
     edited = _edited(_with_possible_partner(lines, distinct)).withColumn("first", F.lit(None).cast(lines.schema["place"].dataType))
     copied = distinct.where("copies > 1").withColumnRenamed("place", "first")
     # A key that is in both goes by the missing place: none of its lines is early enough to stay.
@@ -144,8 +166,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         copied.select("key", F.lit(False).alias("edited"), "first")
     )
     # Read from a checkpoint, both sides of the join are plain shuffles, and Spark splits a very common line.
-    found = lines.select("row", "at", "place", "key").join(redundant.checkpoint(), "key")
-    return found.where("edited OR place <> first").select("row", "at").distinct()
+    found = lines.select("place", "key").join(redundant.checkpoint(), "key")
+    return found.where("edited OR place <> first").select("place.row", "place.at").distinct()
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -50,3 +51,16 @@ def test_copied_and_edited_items_are_found_and_clean_texts_stay(spark):
     assert kept.schema == docs.schema and sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 7]
     assert keep_uncontaminated(docs, benchmark.where("false")).count() == len(rows)
     assert keep_uncontaminated(docs.where("false"), benchmark).count() == 0
+
+
+def test_short_items_are_found_wherever_they_were_edited(spark):
+    items, texts = [], []
+    for size, changed, added in [(5, 1, 0), (6, 1, 0), (8, 0, 2), (10, 2, 0), (10, 0, 4), (12, 2, 0)]:
+        for places in itertools.combinations(range(1, size), changed or added):
+            item = [f"w{len(items)}x{i}" for i in range(size)]
+            copy = [("new " if i in places else "") + ("" if i in places and changed else w) for i, w in enumerate(item)]
+            items.append((len(items), " ".join(item)))
+            texts.append((len(texts), "some words before " + " ".join(copy) + " and some after"))
+    docs = spark.createDataFrame(texts, "row long, text string")
+    found = leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.row, r.item_id) for r in found} == {(i, i) for i in range(len(items))}

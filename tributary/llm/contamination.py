@@ -1,8 +1,9 @@
 """Finding test items that leaked into training documents, copied or edited.
 
-An item's rare word n-grams are its seeds. Documents that hold a seed yield the passage around it, and a
-Smith-Waterman alignment of item and passage says how much of the item is there, in order. An alignment that
-keeps four words in five always leaves some three consecutive words of the item untouched.
+An item's word n-grams are its seeds. Documents that hold a seed yield the passage around it, and a
+Smith-Waterman alignment of item and passage says how much of the item is there, in order. A copy that scores
+high enough always leaves a certain number of seeds untouched, so passages with fewer are not aligned. Items
+too short for that are searched by shorter n-grams.
 """
 
 from __future__ import annotations
@@ -11,14 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.sources.tables import read_table
 
 SEED_WORDS = 3
-#: Of an item's n-grams, the part that serves as seeds: those that the fewest documents hold.
-RARE_SHARE = 2 / 3
 #: Least alignment score by word of the item: 1 for each equal word, -1 for each edit. 0.6 is one word in five changed.
 MIN_SCORE = 0.6
 #: Bits of the filter that most n-grams of the corpus stop at. Its size does not grow with the benchmark.
@@ -78,54 +77,53 @@ def _filter_of(seeds: DataFrame) -> np.ndarray:
     return np.packbits(taken)
 
 
-def _hits(ngrams: np.ndarray, taken: np.ndarray) -> np.ndarray:
-    """Places of the n-grams that the filter lets through."""
-    one, two = _filter_slots(ngrams)
-    return np.flatnonzero(taken[one] & taken[two])
+def _hits(words: np.ndarray, widths: list[int], taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places, in order, and numbers of the n-grams of ``widths`` words that the filter lets through."""
+    places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for width in widths:
+        ngrams = _ngrams(words, width)
+        one, two = _filter_slots(ngrams)
+        places.append(np.flatnonzero(taken[one] & taken[two]))
+        found.append(ngrams[places[-1]])
+    at = np.concatenate(places)
+    order = np.argsort(at, kind="stable")
+    return at[order], np.concatenate(found)[order]
 
 
-def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    """Each item's words and n-grams, as numbers."""
+def seed_width(words: int, width: int, min_score: float) -> tuple[int, int]:
+    """Width of the seeds of an item of ``words`` words, at most ``width``, and how many any copy leaves untouched.
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words = [_word_hashes(t) for t in batch["text"]]
-            grams = [np.unique(_ngrams(w, width)).view(np.int64) for w in words]
-            yield pd.DataFrame({"item_id": batch["item_id"], "item": [w.view(np.int64) for w in words], "grams": grams})
-
-    return benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").mapInPandas(
-        parse, "item_id long, item array<long>, grams array<long>"
-    )
+    A copy may lose ``words * (1 - min_score)`` points. An added word costs one and breaks ``width - 1`` n-grams;
+    a changed or lost one costs two and breaks ``width``; one missing at an end costs one and breaks one.
+    """
+    lost = words - int(np.ceil(round(words * min_score, 9)))
+    while width > 1 and words - width + 1 <= (width - 1) * lost:
+        width -= 1
+    return width, max(1, words - width + 1 - max(1, width - 1) * lost)
 
 
-def _rare_seeds(docs: DataFrame, items: DataFrame, width: int, share: float) -> DataFrame:
-    """``item_id`` and ``seed``: the n-grams of each item that the fewest documents hold."""
-    grams = items.select("item_id", F.explode("grams").alias("seed")).distinct()
-    shared = docs.sparkSession.sparkContext.broadcast(_filter_of(grams))
+def _items(benchmark: DataFrame, width: int, min_score: float) -> DataFrame:
+    """Each item's words and seeds, as numbers, with how often it has each seed and how many a copy must have."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        taken = np.unpackbits(shared.value).astype(bool)
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for text in batch["text"]:
-                ngrams = _ngrams(_word_hashes(text), width)
-                found.append(np.unique(ngrams[_hits(ngrams, taken)]))
-            seeds, documents = np.unique(np.concatenate(found), return_counts=True)
-            yield pd.DataFrame({"seed": seeds.view(np.int64), "documents": documents})
-
-    held = docs.select("text").mapInPandas(count, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("n"))
-    by_rarity = Window.partitionBy("item_id").orderBy(F.coalesce("n", F.lit(0)), "seed")
-    return (
-        grams.join(held, "seed", "left")
-        .withColumns({"place": F.row_number().over(by_rarity), "all": F.count("*").over(Window.partitionBy("item_id"))})
-        .where(F.col("place") <= F.ceil(F.col("all") * F.lit(share)))
-        .select("item_id", "seed")
+            found = []
+            for item_id, text in zip(batch["item_id"], batch["text"], strict=True):
+                words = _word_hashes(text)
+                own, least = seed_width(len(words), width, min_score)
+                seeds, times = np.unique(_ngrams(words, own) if len(words) >= width else words[:0], return_counts=True)
+                found.append((item_id, words.view(np.int64), seeds.view(np.int64), times, own, least))
+            yield pd.DataFrame(found, columns=["item_id", "item", "seeds", "times", "width", "least"])
+
+    return benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").mapInPandas(
+        parse, "item_id long, item array<long>, seeds array<long>, times array<long>, width int, least int"
     )
 
 
-def _passages(rows: DataFrame, seeds: DataFrame, width: int, margin: int) -> DataFrame:
+def _passages(rows: DataFrame, seeds: DataFrame, margin: int) -> DataFrame:
     """The words around each run of seeds in a document, ``margin`` to either side; runs that meet are one."""
     shared = rows.sparkSession.sparkContext.broadcast(_filter_of(seeds))
+    widths = [r.width for r in seeds.select("width").distinct().collect()]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         taken = np.unpackbits(shared.value).astype(bool)
@@ -133,12 +131,12 @@ def _passages(rows: DataFrame, seeds: DataFrame, width: int, margin: int) -> Dat
             found = []
             for row, text in zip(batch["row"], batch["text"], strict=True):
                 words = _word_hashes(text)
-                ngrams = _ngrams(words, width)
-                at = _hits(ngrams, taken)
-                for run in np.split(at, np.flatnonzero(np.diff(at) > 2 * margin) + 1) if at.size else ():
+                at, ngrams = _hits(words, widths, taken)
+                gaps = np.flatnonzero(np.diff(at) > 2 * margin) + 1
+                for run, held in zip(np.split(at, gaps), np.split(ngrams, gaps), strict=True) if at.size else ():
                     first = max(0, run[0] - margin)
-                    passage = words[first : run[-1] + width + margin].view(np.int64)
-                    found.append((row, first, passage, ngrams[run].view(np.int64), run))
+                    passage = words[first : run[-1] + max(widths) + margin].view(np.int64)
+                    found.append((row, first, passage, held.view(np.int64), run))
             yield pd.DataFrame(found, columns=["row", "first", "passage", "seeds", "places"])
 
     kinds = "row long, first long, passage array<long>, seeds array<long>, places array<long>"
@@ -176,7 +174,6 @@ def leaked_items(
     benchmark: DataFrame,
     width: int = SEED_WORDS,
     min_score: float = MIN_SCORE,
-    share: float = RARE_SHARE,
 ) -> DataFrame:
     """Which items (``item_id``, ``text``) which rows of ``docs`` (``row``, ``text``) hold, copied or edited.
 
@@ -184,16 +181,22 @@ def leaked_items(
     ``last_word`` of the outermost seeds, one row for each passage. Items without an id or of fewer than
     ``width`` words, and NULL or empty texts on either side, match nothing.
     """
-    items = _items(benchmark, width).checkpoint()
+    items = _items(benchmark, width, min_score).checkpoint()
     longest = items.agg(F.max(F.size("item"))).first()[0] or 0
-    seeds = _rare_seeds(docs, items, width, share).checkpoint()
-    passages = _passages(docs.select("row", "text"), seeds, width, longest + longest // 4).checkpoint()
+    seeds = items.select("item_id", "width", "least", F.inline(F.arrays_zip("seeds", "times")).alias("seed", "times")).distinct()
+    passages = _passages(docs.select("row", "text"), seeds, longest + longest // 4).checkpoint()
     hits = passages.select("row", "first", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
     pairs = (
         hits.select("row", "first", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
         .join(seeds, "seed")
         .groupBy("row", "first", "item_id")
-        .agg(F.min("place").alias("first_word"), (F.max("place") + width - 1).alias("last_word"))
+        .agg(
+            F.min("place").alias("first_word"),
+            F.max(F.col("place") + F.col("width") - 1).alias("last_word"),
+            (F.sum("times") >= F.min("least")).alias("enough"),
+        )
+        .where("enough")
+        .drop("enough")
     )
     candidates = pairs.join(passages.select("row", "first", "passage"), ["row", "first"]).join(
         items.select("item_id", "item").distinct(), "item_id"

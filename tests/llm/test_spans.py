@@ -67,6 +67,14 @@ def test_weak_parts_count_only_together(spark):
     assert found == {3: {"identifier", "secret"}, 4: {"identifier", "secret", "endpoint"}}
 
 
+def test_scope_is_the_gap_between_parts(spark):
+    key, user = "aB3dE6gH9jK2mN5pQ8sT1" * 15, "user: bob"  # invented
+    texts = [f"{key} {user}", f"{user} {key}", f"{key}{' ' * 200}{user}", f"{key}{' ' * 201}{user}", f"{user}{' ' * 201}{key}"]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, doc_id long, text string")
+    found = secrets.find_credentials(docs).where("kind IS NOT NULL").collect()
+    assert sorted((s.row, s.kind) for s in found) == [(i, k) for i in range(3) for k in ("identifier", "secret")]
+
+
 def test_words_before_known_data_reveal_new_identifiers(spark):
     # Invented people and numbers.
     known = [f"Please write to reach me +1 (555) 010-{1000 + i} today" for i in range(8)]

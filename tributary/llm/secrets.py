@@ -7,13 +7,13 @@ complete a credential lie within the same scope, a stretch of text around it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.spans import Kind, by_document, find_spans
 from tributary.sources.tables import read_table
 
-#: Characters to either side within which parts belong together.
+#: Characters between two parts, to either side, within which they belong together.
 SCOPE_CHARS = 200
 
 _ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -33,19 +33,25 @@ WEAK = [
 def find_credentials(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     """Spans of credentials in ``docs`` (``row``, ``doc_id``, ``text``), in the form of ``find_spans``.
 
-    Strong kinds always stand. The parts of a document are joined by the intervals around them, in the order
-    of their positions, so no pairs are built: an unlabelled ``secret`` needs an access key or an
+    Strong kinds always stand. Parts are in scope of each other if the gap between them is at most ``scope``
+    characters. The nearest end before and the nearest start after a part tell, so no pairs are built: an unlabelled ``secret`` needs an access key or an
     ``identifier`` in scope, an ``identifier`` a secret of any kind, an ``endpoint`` both. An unlabelled secret
     inside a strong span is that span's own value and is left out.
     """
     spans = find_spans(docs, STRONG + WEAK)
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-scope, scope)
     until = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    onward = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def in_scope(*kinds: str) -> Column:
+        part = F.col("kind").isin(*kinds)
+        before = F.max(F.when(part, F.col("end"))).over(until) >= F.col("start") - scope
+        after = F.min(F.when(part, F.col("start"))).over(onward) <= F.col("end") + scope
+        return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
+
     strong = F.col("kind").isin([k.name for k in STRONG])
     covered = F.coalesce(F.max(F.when(strong, F.col("end"))).over(until) > F.col("start"), F.lit(False))
     spans = spans.withColumn("kind", F.when((F.col("kind") != "secret") | ~covered, F.col("kind")))
-    has_name = F.coalesce(F.max(F.col("kind").isin("access", "identifier")).over(near), F.lit(False))
-    has_secret = F.coalesce(F.max(F.col("kind").isin("assign", "hex", "secret")).over(near), F.lit(False))
+    has_name, has_secret = in_scope("access", "identifier"), in_scope("assign", "hex", "secret")
     complete = (
         F.when(F.col("kind") == "secret", has_name)
         .when(F.col("kind") == "identifier", has_secret)

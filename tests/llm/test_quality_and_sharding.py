@@ -24,6 +24,12 @@ def test_counts_by_definition(spark):
         assert r.base_failed == (len(words) < 10 or 100 * len(repeated) > 20 * len(words)) and r.kept == (not r.base_failed)
 
 
+def test_only_white_space_makes_a_line_blank(spark):
+    texts = ["0\n0\n0", "xBf\nxBf", "\x0b\n\x0b\n\f\n\f\n\t\n\t\r\n\t\r"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_dup_lines for r in rated(docs, [0.0] * BUCKETS).collect()} == {0: 2, 1: 1, 2: 0}
+
+
 def test_verdicts_agree_with_labels(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     judged = document_quality(spark, f"{data_root}/sf0.01").where("NOT base_failed").join(labels, "doc_id")

@@ -104,7 +104,7 @@ def rated(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO) ->
 
     A NULL or empty text has no words and fails. Only ``doc_id`` and ``text`` are read.
     """
-    lines = F.expr(f"filter(split(text, '\\n'), l -> l rlike '[^{_SPACE}]')")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
     counted = (
         with_repeated_words(with_words(docs.select("doc_id", "text")))
         .withColumn("lines", lines)

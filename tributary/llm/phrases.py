@@ -5,9 +5,9 @@ its cost does not depend on its length. Spark adds up counts by fingerprint; eac
 occurrence. Only for frequent fingerprints is the text behind the pointers read, and that text decides what is
 counted together: colliding fingerprints are told apart, and all counts are exact.
 
-No phrase is more frequent than a pair of words in it. Frequent pairs are therefore counted first and marked in a
-bit set of fixed size; longer runs are only counted if all their pairs are marked. In a corpus with so many frequent
-pairs that the set fills up, more runs are counted and none is lost.
+No phrase is more frequent than a word or a pair of words in it. Frequent words and pairs are therefore counted first
+and marked in a bit set of fixed size; longer runs are only counted if all their pairs are marked. In a corpus with so
+many frequent pairs that the set fills up, more runs are counted and none is lost.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.session import scratch_path
 from tributary.sources.tables import read_table
 
 MAX_WORDS = 4
@@ -27,10 +28,10 @@ LEAST_COUNT = 30
 REPORTED = 2000
 #: A longer phrase with this percentage of a phrase's occurrences makes it superfluous.
 ABSORBING = 80
-#: The bit set of frequent pairs has two to the power of this many places: 16 MB.
-PAIR_BITS = 27
+#: A bit set of frequent fingerprints has two to the power of this many places: 8 MB.
+MARK_BITS = 26
 #: Bytes of text handled at once, which bounds the memory of a task.
-_BLOCK = 4_000_000
+_BLOCK = 2_000_000
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A") : ord("Z") + 1] += 32
@@ -127,45 +128,56 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, _Bloc
                 at = end
 
 
+def _marked(frequent: DataFrame, bits: int) -> DataFrame:
+    """A bit set with a mark for the column ``print`` of every row: at most ``2 ** (MARK_BITS - 6)`` rows of 64 bits."""
+    return (
+        frequent.select(F.shiftrightunsigned("print", max(0, bits - MARK_BITS)).alias("bit"))
+        .groupBy(F.shiftright("bit", 6).alias("group"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 AS int)))").alias("marks"))
+    )
+
+
 def _frequent_pairs(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """Bytes of a bit set with a mark for every pair of words that occurs ``least`` times in a language."""
+    """Bytes of a bit set with a mark for every word and pair of words that occurs ``least`` times in a language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, salt, block, *_ in _blocks(batches):
-            prints, counts = np.unique(block.prints(block.pairs(), 2, salt, bits), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["print", "count"])
-
-    pairs = texts.mapInArrow(count, "print long, count long").groupBy("print").agg(F.sum("count").alias("count"))
-    place = F.shiftrightunsigned("print", max(0, bits - PAIR_BITS))
-    marked = (
-        pairs.where(F.col("count") >= least)
-        .select(place.alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("group"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 AS int)))").alias("bits"))
-        .toArrow()  # at most 2 ** (PAIR_BITS - 6) rows, whatever the corpus
-    )
-    marks = np.zeros(2 ** (PAIR_BITS - 6), "<i8")
-    marks[marked["group"].to_numpy()] = marked["bits"].to_numpy()
+            for words, runs in ((1, np.arange(len(block.begin))), (2, block.pairs())):
+                prints, counts = np.unique(block.prints(runs, words, salt, bits), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["print", "count"])
+
+    counts = texts.mapInArrow(count, "print long, count long").groupBy("print").agg(F.sum("count").alias("count"))
+    marked = _marked(counts.where(F.col("count") >= least), bits).toArrow()
+    marks = np.zeros(2 ** (MARK_BITS - 6), "<i8")
+    marks[marked["group"].to_numpy()] = marked["marks"].to_numpy()
     return marks.view(np.uint8)
 
 
 def _occurrences(texts: DataFrame, pairs: np.ndarray, max_words: int, bits: int) -> DataFrame:
     """Runs of up to ``max_words`` words by fingerprint: how often a block has each, and where it has it once.
 
-    Runs in one row have the same text, not just the same fingerprint.
+    Runs in one row have the same text, not just the same fingerprint. A row with no ``words`` counts all words.
     """
     marks = texts.sparkSession.sparkContext.broadcast(pairs)
+    names = ["lang", "words", "print", "count", "row", "start", "length"]
+
+    def frequent(block: _Block, runs: np.ndarray, words: int, salt: int) -> np.ndarray:
+        place = block.prints(runs, words, salt, bits) >> np.uint64(max(0, bits - MARK_BITS))
+        known = np.zeros(len(block.begin), bool)
+        known[runs] = marks.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+        return known
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, salt, block, rows, first, at in _blocks(batches):
-            pairs = block.pairs()
-            place = block.prints(pairs, 2, salt, bits) >> np.uint64(max(0, bits - PAIR_BITS))
-            likely = np.zeros(len(block.begin), bool)
-            likely[pairs] = marks.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
-            runs, number = np.arange(len(block.begin)), np.zeros(len(block.begin), np.int64)
+            total = [lang, 0, 0, len(block.begin), 0, 0, 0]
+            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in total], names)
+            known = frequent(block, np.arange(len(block.begin)), 1, salt)
+            paired = frequent(block, block.pairs(), 2, salt)
+            runs, number = np.flatnonzero(known), np.zeros(len(block.begin), np.int64)
             for words in range(1, max_words + 1):
-                if words > 1:  # a run goes on if its last word and the next are a likely pair
-                    runs = runs[likely[runs + words - 2]]
+                if words > 1:  # a run goes on if its last word and the next are a frequent pair
+                    runs = runs[paired[runs + words - 2]]
+                    runs = runs[known[runs + words - 1]]
                 if not len(runs):
                     break
                 prints = block.prints(runs, words, salt, bits)
@@ -190,7 +202,7 @@ def _occurrences(texts: DataFrame, pairs: np.ndarray, max_words: int, bits: int)
                 text = np.searchsorted(first, begin, "right") - 1
                 values = (prints[groups].view(np.int64), counts, rows[text], begin - first[text], end - begin)
                 columns = [pa.repeat(lang, len(groups)), pa.repeat(words, len(groups)), *map(pa.array, values)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "print", "count", "row", "start", "length"])
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = "lang string, words long, print long, count long, row long, start long, length long"
     return texts.mapInArrow(count, schema)
@@ -209,10 +221,19 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, least: int = LEAS
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    found = _occurrences(texts, _frequent_pairs(texts, least, bits), max_words, bits).checkpoint()
-    totals = found.where("words = 1").groupBy("lang").agg(F.sum("count").alias("n"))
-    frequent = found.groupBy("lang", "print").agg(F.sum("count").alias("total")).where(F.col("total") >= least)
-    shown = found.join(frequent, ["lang", "print"], "left_semi").select("lang", "count", "row", "start", "length")
+    path = scratch_path(docs.sparkSession, "phrases")
+    _occurrences(texts, _frequent_pairs(texts, least, bits), max_words, bits).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    totals = found.where("words = 0").groupBy("lang").agg(F.sum("count").alias("n")).where("n > 0")
+    runs = found.where("words > 0")
+    frequent = runs.groupBy("lang", "print").agg(F.sum("count").alias("total")).where(F.col("total") >= least)
+    place = F.shiftrightunsigned("print", max(0, bits - MARK_BITS))
+    shown = (
+        runs.withColumns({"bit": place, "group": F.shiftright(place, 6)})
+        .join(F.broadcast(_marked(frequent, bits)), "group")
+        .where("getbit(marks, cast(bit & 63 AS int)) = 1")
+        .select("lang", "count", "row", "start", "length")
+    )
     raw = F.expr("cast(substring(cast(text AS binary), cast(start AS int) + 1, cast(length AS int)) AS string)")
     upper, lower = (bytes(range(ord(c), ord(c) + 26)).decode() for c in "Aa")
     phrase = F.regexp_replace(F.translate(raw, upper, lower), "[ \t]+", " ")

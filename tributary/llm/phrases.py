@@ -31,7 +31,7 @@ ABSORBING = 80
 #: A bit set of frequent fingerprints has two to the power of this many places: 8 MB.
 MARK_BITS = 26
 #: Bytes of text handled at once, which bounds the memory of a task.
-_BLOCK = 2_000_000
+_BLOCK = 1_000_000
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A") : ord("Z") + 1] += 32
@@ -114,12 +114,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, _Bloc
                 continue
             data = np.frombuffer(texts.buffers()[2], np.uint8)[first[0] : first[-1]]
             first = first.astype(np.int64) - first[0]
-            edge = np.append(True, _STOP[data])
-            edge[first] = True
             at = 0
             while at < len(data):
                 end = min(at + _BLOCK, len(data))
-                end += int(edge[end:].argmax())
+                next_text = first[np.searchsorted(first, end)]
+                stops = _STOP[data[end - 1 : next_text]]
+                end = end + int(stops.argmax()) if stops.any() else int(next_text)
                 if end - at > len(tables[0]):
                     size = (end - at) * 9 // 8  # blocks differ a little in size
                     tables = _powers(_BASE, size), _powers(pow(_BASE, -1, 2**64), size)

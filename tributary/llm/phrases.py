@@ -5,9 +5,9 @@ its cost does not depend on its length. Spark adds up counts by fingerprint; eac
 occurrence. Only for frequent fingerprints is the text behind the pointers read, and that text decides what is
 counted together: colliding fingerprints are told apart, and all counts are exact.
 
-No phrase is more frequent than a word or a pair of words in it. Frequent words and pairs are therefore counted first
-and marked in a bit set of fixed size; longer runs are only counted if all their pairs are marked. In a corpus with so
-many frequent pairs that the set fills up, more runs are counted and none is lost.
+A run is no more frequent than the shorter runs in it. So runs are counted by length, and only those whose parts are
+frequent; frequent ones are marked in a bit set of fixed size. In a corpus with so many that the set fills up, more
+runs are counted and none is lost.
 """
 
 from __future__ import annotations
@@ -76,9 +76,17 @@ class _Block:
             value *= np.uint64(_BASE)
         return value >> np.uint64(64 - bits)
 
-    def pairs(self) -> np.ndarray:
-        """The words that have another one after them in their piece."""
-        return np.flatnonzero(self.piece[1:] == self.piece[:-1])
+    def likely_runs(self, marks: np.ndarray, max_words: int, salt: int, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each number of words, the first words of runs whose parts are all marked, their prints, and which are marked."""
+        runs = np.arange(len(self.begin))
+        for words in range(1, max_words + 1):
+            prints = self.prints(runs, words, salt, bits)
+            place = prints >> np.uint64(max(0, bits - MARK_BITS))
+            marked = (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            yield words, runs, prints, marked
+            runs = runs[marked]
+            longer = runs[:-1][runs[1:] == runs[:-1] + 1]
+            runs = longer[self.piece[longer] == self.piece[longer + words]] if len(longer) else longer
 
 
 def _powers(base: int, size: int) -> np.ndarray:
@@ -87,125 +95,107 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def _same_text(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Whether ``text`` has the same ``length`` bytes (at least one) from ``a`` on as from ``b`` on, for each pair."""
-    if not len(a):
-        return np.zeros(0, bool)
-    ends = np.cumsum(length)
-    step = np.arange(ends[-1]) - np.repeat(ends - length, length)
-    return np.logical_and.reduceat(text[np.repeat(a, length) + step] == text[np.repeat(b, length) + step], ends - length)
+def _counted(text: np.ndarray, prints: np.ndarray, counts: np.ndarray, begin: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+    """Runs added up by fingerprint: prints, counts, and begin and length of one run of each.
 
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, _Block, np.ndarray, np.ndarray, int]]:
-    """Blocks of texts of one language: language, its salt, block, row and begin of each text, begin of the block.
-
-    Blocks end where no phrase can go on.
+    Only runs with the same bytes in ``text`` are added up: colliding fingerprints stay apart.
     """
+    order = np.argsort(prints, kind="stable")
+    prints, counts, begin, length = prints[order], counts[order], begin[order], length[order]
+    same = (prints[1:] == prints[:-1]) & (length[1:] == length[:-1])
+    pairs = np.flatnonzero(same)
+    for i in range(0, len(pairs), 100_000):
+        some = pairs[i : i + 100_000]
+        size = length[some]
+        ends = np.cumsum(size)
+        step = np.arange(ends[-1]) - np.repeat(ends - size, size)
+        equal = text[np.repeat(begin[some], size) + step] == text[np.repeat(begin[some + 1], size) + step]
+        same[some] = np.logical_and.reduceat(equal, ends - size)
+    groups = np.flatnonzero(np.append(True, ~same)) if len(prints) else order
+    return [prints[groups], np.add.reduceat(counts, groups) if len(groups) else counts, begin[groups], length[groups]]
+
+
+def _languages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts of each language in each batch: language, its salt, all bytes, where texts begin in them, row numbers."""
     import xxhash
 
-    tables = _powers(_BASE, 0), _powers(_BASE, 0)
     for batch in batches:
         for lang in batch.column("lang").unique():
             same = batch.filter(pc.equal(batch.column("lang"), lang))
-            texts, rows = same.column("text"), same.column("row").to_numpy()
-            salt = xxhash.xxh64_intdigest(lang.as_py().encode("utf-8", "surrogatepass"))
+            texts = same.column("text")
             first = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-            if first[0] == first[-1]:
-                continue
-            data = np.frombuffer(texts.buffers()[2], np.uint8)[first[0] : first[-1]]
-            first = first.astype(np.int64) - first[0]
-            at = 0
-            while at < len(data):
-                end = min(at + _BLOCK, len(data))
-                next_text = first[np.searchsorted(first, end)]
-                stops = _STOP[data[end - 1 : next_text]]
-                end = end + int(stops.argmax()) if stops.any() else int(next_text)
-                if end - at > len(tables[0]):
-                    size = (end - at) * 9 // 8  # blocks differ a little in size
-                    tables = _powers(_BASE, size), _powers(pow(_BASE, -1, 2**64), size)
-                inside = first[np.searchsorted(first, at) : np.searchsorted(first, end)] - at
-                yield lang.as_py(), salt, _Block(data[at:end], inside, *tables), rows, first, at
-                at = end
-
-
-def _marked(frequent: DataFrame, bits: int) -> DataFrame:
-    """A bit set with a mark for the column ``print`` of every row: at most ``2 ** (MARK_BITS - 6)`` rows of 64 bits."""
-    return (
-        frequent.select(F.shiftrightunsigned("print", max(0, bits - MARK_BITS)).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("group"))
-        .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 AS int)))").alias("marks"))
-    )
-
-
-def _frequent_pairs(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """Bytes of a bit set with a mark for every word and pair of words that occurs ``least`` times in a language."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, salt, block, *_ in _blocks(batches):
-            for words, runs in ((1, np.arange(len(block.begin))), (2, block.pairs())):
-                prints, counts = np.unique(block.prints(runs, words, salt, bits), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["print", "count"])
-
-    counts = texts.mapInArrow(count, "print long, count long").groupBy("print").agg(F.sum("count").alias("count"))
-    marked = _marked(counts.where(F.col("count") >= least), bits).toArrow()
+            if first[0] < first[-1]:
+                data = np.frombuffer(texts.buffers()[2], np.uint8)[first[0] : first[-1]]
+                salt = xxhash.xxh64_intdigest(lang.as_py().encode("utf-8", "surrogatepass"))
+                yield lang.as_py(), salt, data, first.astype(np.int64) - first[0], same.column("row").to_numpy()
+
+
+def _blocks(data: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, _Block]]:
+    """``data`` in blocks, each with its place, that end where no phrase can go on."""
+    cuts = [0]
+    while cuts[-1] < len(data):
+        end = min(cuts[-1] + _BLOCK, len(data))
+        next_text = first[np.searchsorted(first, end)]
+        stops = _STOP[data[end - 1 : next_text]]
+        cuts.append(end + int(stops.argmax()) if stops.any() else int(next_text))
+    size = int(np.diff(cuts).max())
+    tables = _powers(_BASE, size), _powers(pow(_BASE, -1, 2**64), size)
+    for at, end in zip(cuts, cuts[1:]):
+        yield at, _Block(data[at:end], first[np.searchsorted(first, at) : np.searchsorted(first, end)] - at, *tables)
+
+
+def _frequent_runs(texts: DataFrame, max_words: int, least: int, bits: int) -> np.ndarray:
+    """Bytes of a bit set with a mark for each run of up to ``max_words`` words that occurs ``least`` times in a language."""
     marks = np.zeros(2 ** (MARK_BITS - 6), "<i8")
-    marks[marked["group"].to_numpy()] = marked["marks"].to_numpy()
+    for length in range(1, max_words + 1):
+        known = texts.sparkSession.sparkContext.broadcast(marks.view(np.uint8))
+
+        def count(batches: Iterator[pa.RecordBatch], length: int = length, known=known) -> Iterator[pa.RecordBatch]:
+            for _, salt, data, first, _ in _languages(batches):
+                for _, block in _blocks(data, first):
+                    *_, (_, _, prints, _) = block.likely_runs(known.value, length, salt, bits)
+                    prints, counts = np.unique(prints, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["print", "count"])
+
+        counts = texts.mapInArrow(count, "print long, count long").groupBy("print").agg(F.sum("count").alias("count"))
+        found = (
+            counts.where(F.col("count") >= least)
+            .select(F.shiftrightunsigned("print", max(0, bits - MARK_BITS)).alias("bit"))
+            .groupBy(F.shiftright("bit", 6).alias("group"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 AS int)))").alias("marks"))
+            .toArrow()  # at most 2 ** (MARK_BITS - 6) rows, whatever the corpus
+        )
+        marks = marks.copy()
+        marks[found["group"].to_numpy()] |= found["marks"].to_numpy()
     return marks.view(np.uint8)
 
 
-def _occurrences(texts: DataFrame, pairs: np.ndarray, max_words: int, bits: int) -> DataFrame:
-    """Runs of up to ``max_words`` words by fingerprint: how often a block has each, and where it has it once.
+def _occurrences(texts: DataFrame, frequent: np.ndarray, max_words: int, bits: int) -> DataFrame:
+    """How often a batch of texts has each ``frequent`` run, and the ``row``, ``start`` and ``length`` in bytes of one of them.
 
-    Runs in one row have the same text, not just the same fingerprint. A row with no ``words`` counts all words.
+    Runs in one row have the same text, not just the same fingerprint. A row of no ``length`` counts all words.
     """
-    marks = texts.sparkSession.sparkContext.broadcast(pairs)
-    names = ["lang", "words", "print", "count", "row", "start", "length"]
-
-    def frequent(block: _Block, runs: np.ndarray, words: int, salt: int) -> np.ndarray:
-        place = block.prints(runs, words, salt, bits) >> np.uint64(max(0, bits - MARK_BITS))
-        known = np.zeros(len(block.begin), bool)
-        known[runs] = marks.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
-        return known
+    marks = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, salt, block, rows, first, at in _blocks(batches):
-            total = [lang, 0, 0, len(block.begin), 0, 0, 0]
-            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in total], names)
-            known = frequent(block, np.arange(len(block.begin)), 1, salt)
-            paired = frequent(block, block.pairs(), 2, salt)
-            runs, number = np.flatnonzero(known), np.zeros(len(block.begin), np.int64)
-            for words in range(1, max_words + 1):
-                if words > 1:  # a run goes on if its last word and the next are a frequent pair
-                    runs = runs[paired[runs + words - 2]]
-                    runs = runs[known[runs + words - 1]]
-                if not len(runs):
-                    break
-                prints = block.prints(runs, words, salt, bits)
-                order = np.argsort(prints, kind="stable")
-                prints, sorted_runs = prints[order], runs[order]
-                left, right = sorted_runs[:-1], sorted_runs[1:]
-                same = prints[1:] == prints[:-1]
-                if words == 1:
-                    length = block.end - block.begin
-                    same &= length[left] == length[right]
-                    a, b = left[same], right[same]
-                    same[same] = _same_text(block.text, block.begin[a], block.begin[b], length[a])
-                    number[sorted_runs] = np.cumsum(np.append(True, ~same))
-                else:
-                    for i in range(words):
-                        same &= number[left + i] == number[right + i]
-                groups = np.flatnonzero(np.append(True, ~same))
-                counts = np.diff(np.append(groups, len(runs)))
-                shown = sorted_runs[groups + counts // 2]
-                begin = block.place[block.begin[shown]] + at
-                end = block.place[block.end[shown + words - 1] - 1] + 1 + at
-                text = np.searchsorted(first, begin, "right") - 1
-                values = (prints[groups].view(np.int64), counts, rows[text], begin - first[text], end - begin)
-                columns = [pa.repeat(lang, len(groups)), pa.repeat(words, len(groups)), *map(pa.array, values)]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    schema = "lang string, words long, print long, count long, row long, start long, length long"
-    return texts.mapInArrow(count, schema)
+        for lang, salt, data, first, rows in _languages(batches):
+            found, total = [], 0
+            for at, block in _blocks(data, first):
+                total += len(block.begin)
+                for words, runs, prints, marked in block.likely_runs(marks.value, max_words, salt, bits):
+                    runs = runs[marked]
+                    begin, last = block.begin[runs], block.end[runs + words - 1]
+                    prints, counts, begin, length = _counted(block.text, prints[marked], np.ones(len(runs), np.int64), begin, last - begin)
+                    end = block.place[begin + length - 1] + 1
+                    found.append((prints, counts, block.place[begin] + at, end - block.place[begin]))
+            prints, counts, begin, length = _counted(_PLAIN[data], *map(np.concatenate, zip(*found, strict=True)))
+            text = np.searchsorted(first, begin, "right") - 1
+            values = np.append(prints.view(np.int64), 0), np.append(counts, total), np.append(rows[text], 0)
+            places = np.append(begin - first[text], 0), np.append(length, 0)
+            columns = [pa.repeat(lang, len(prints) + 1), *map(pa.array, values + places)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "print", "count", "row", "start", "length"])
+
+    return texts.mapInArrow(count, "lang string, print long, count long, row long, start long, length long")
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, least: int = LEAST_COUNT, bits: int = 64) -> tuple[DataFrame, DataFrame]:
@@ -222,18 +212,10 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, least: int = LEAS
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     path = scratch_path(docs.sparkSession, "phrases")
-    _occurrences(texts, _frequent_pairs(texts, least, bits), max_words, bits).write.parquet(path)
+    _occurrences(texts, _frequent_runs(texts, max_words, least, bits), max_words, bits).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
-    totals = found.where("words = 0").groupBy("lang").agg(F.sum("count").alias("n")).where("n > 0")
-    runs = found.where("words > 0")
-    frequent = runs.groupBy("lang", "print").agg(F.sum("count").alias("total")).where(F.col("total") >= least)
-    place = F.shiftrightunsigned("print", max(0, bits - MARK_BITS))
-    shown = (
-        runs.withColumns({"bit": place, "group": F.shiftright(place, 6)})
-        .join(F.broadcast(_marked(frequent, bits)), "group")
-        .where("getbit(marks, cast(bit & 63 AS int)) = 1")
-        .select("lang", "count", "row", "start", "length")
-    )
+    totals = found.where("length = 0").groupBy("lang").agg(F.sum("count").alias("n")).where("n > 0")
+    shown = found.where("length > 0").select("lang", "count", "row", "start", "length")
     raw = F.expr("cast(substring(cast(text AS binary), cast(start AS int) + 1, cast(length AS int)) AS string)")
     upper, lower = (bytes(range(ord(c), ord(c) + 26)).decode() for c in "Aa")
     phrase = F.regexp_replace(F.translate(raw, upper, lower), "[ \t]+", " ")

@@ -1,9 +1,9 @@
 """Phrase collocations: runs of words that occur together far more often than their parts occur apart.
 
 Every run of words gets a Rabin-Karp fingerprint from prefix polynomials over the bytes of a block of texts, so
-its cost does not depend on its length. Spark adds up counts by fingerprint; each comes with a pointer to one
-occurrence. Only for frequent fingerprints is the text behind the pointers read, and that text decides what is
-counted together: colliding fingerprints are told apart, and all counts are exact.
+its cost does not depend on its length. Spark adds up counts by fingerprint. Each task then counts the frequent ones
+with a pointer to one occurrence; only the text behind these pointers becomes strings, and it decides what is counted
+together: colliding fingerprints are told apart, and all counts are exact.
 
 A run is no more frequent than the shorter runs in it. So runs are counted by length, and only those whose parts are
 frequent; frequent ones are marked in a bit set of fixed size. In a corpus with so many that the set fills up, more
@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.session import scratch_path
 from tributary.sources.tables import read_table
 
 MAX_WORDS = 4
@@ -44,8 +43,8 @@ class _Block:
     """The words of a block of texts, and fingerprints of runs of them.
 
     ``first`` tells where texts begin in ``data``. Spaces are reduced to one between two words, so the bytes from
-    the ``begin`` of a run's first word to the ``end`` of its last are the phrase itself. ``place`` leads from
-    there back to ``data``. Words of one ``piece`` have no stop and no end of a text between them.
+    the ``begin`` of a run's first word to the ``end`` of its last in ``text`` are the phrase itself. Words of one
+    ``piece`` have no stop and no end of a text between them.
     """
 
     def __init__(self, data: np.ndarray, first: np.ndarray, powers: np.ndarray, inverses: np.ndarray):
@@ -56,7 +55,6 @@ class _Block:
         kept[1:] |= word[:-1]
         stop[first] = True
         piece = np.cumsum(stop, dtype=np.int32)[kept]
-        self.place = np.flatnonzero(kept)
         self.text, word = text[kept], word[kept]
         apart = np.ones(len(word) + 1, bool)
         apart[1:-1] = ~word[1:] | ~word[:-1] | (piece[1:] != piece[:-1])
@@ -115,23 +113,22 @@ def _counted(text: np.ndarray, prints: np.ndarray, counts: np.ndarray, begin: np
     return [prints[groups], np.add.reduceat(counts, groups) if len(groups) else counts, begin[groups], length[groups]]
 
 
-def _languages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """The texts of each language in each batch: language, its salt, all bytes, where texts begin in them, row numbers."""
+def _languages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
+    """The texts of each language in each batch: language, its salt, all bytes, and where texts begin in them."""
     import xxhash
 
     for batch in batches:
         for lang in batch.column("lang").unique():
-            same = batch.filter(pc.equal(batch.column("lang"), lang))
-            texts = same.column("text")
+            texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
             first = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
             if first[0] < first[-1]:
                 data = np.frombuffer(texts.buffers()[2], np.uint8)[first[0] : first[-1]]
                 salt = xxhash.xxh64_intdigest(lang.as_py().encode("utf-8", "surrogatepass"))
-                yield lang.as_py(), salt, data, first.astype(np.int64) - first[0], same.column("row").to_numpy()
+                yield lang.as_py(), salt, data, first.astype(np.int64) - first[0]
 
 
-def _blocks(data: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, _Block]]:
-    """``data`` in blocks, each with its place, that end where no phrase can go on."""
+def _blocks(data: np.ndarray, first: np.ndarray) -> Iterator[_Block]:
+    """``data`` in blocks that end where no phrase can go on."""
     cuts = [0]
     while cuts[-1] < len(data):
         end = min(cuts[-1] + _BLOCK, len(data))
@@ -141,7 +138,7 @@ def _blocks(data: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, _Block]]
     size = int(np.diff(cuts).max())
     tables = _powers(_BASE, size), _powers(pow(_BASE, -1, 2**64), size)
     for at, end in zip(cuts, cuts[1:]):
-        yield at, _Block(data[at:end], first[np.searchsorted(first, at) : np.searchsorted(first, end)] - at, *tables)
+        yield _Block(data[at:end], first[np.searchsorted(first, at) : np.searchsorted(first, end)] - at, *tables)
 
 
 def _frequent_runs(texts: DataFrame, max_words: int, least: int, bits: int) -> np.ndarray:
@@ -151,8 +148,8 @@ def _frequent_runs(texts: DataFrame, max_words: int, least: int, bits: int) -> n
         known = texts.sparkSession.sparkContext.broadcast(marks.view(np.uint8))
 
         def count(batches: Iterator[pa.RecordBatch], length: int = length, known=known) -> Iterator[pa.RecordBatch]:
-            for _, salt, data, first, _ in _languages(batches):
-                for _, block in _blocks(data, first):
+            for _, salt, data, first in _languages(batches):
+                for block in _blocks(data, first):
                     *_, (_, _, prints, _) = block.likely_runs(known.value, length, salt, bits)
                     prints, counts = np.unique(prints, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], ["print", "count"])
@@ -171,31 +168,34 @@ def _frequent_runs(texts: DataFrame, max_words: int, least: int, bits: int) -> n
 
 
 def _occurrences(texts: DataFrame, frequent: np.ndarray, max_words: int, bits: int) -> DataFrame:
-    """How often a batch of texts has each ``frequent`` run, and the ``row``, ``start`` and ``length`` in bytes of one of them.
-
-    Runs in one row have the same text, not just the same fingerprint. A row of no ``length`` counts all words.
-    """
+    """How often a batch of texts has each ``frequent`` run, as ``phrase``; a row without one counts all words."""
     marks = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, salt, data, first, rows in _languages(batches):
-            found, total = [], 0
-            for at, block in _blocks(data, first):
-                total += len(block.begin)
+        for lang, salt, data, first in _languages(batches):
+            found, plain, at, total = [], [], 0, 0
+            for block in _blocks(data, first):
                 for words, runs, prints, marked in block.likely_runs(marks.value, max_words, salt, bits):
                     runs = runs[marked]
-                    begin, last = block.begin[runs], block.end[runs + words - 1]
-                    prints, counts, begin, length = _counted(block.text, prints[marked], np.ones(len(runs), np.int64), begin, last - begin)
-                    end = block.place[begin + length - 1] + 1
-                    found.append((prints, counts, block.place[begin] + at, end - block.place[begin]))
-            prints, counts, begin, length = _counted(_PLAIN[data], *map(np.concatenate, zip(*found, strict=True)))
-            text = np.searchsorted(first, begin, "right") - 1
-            values = np.append(prints.view(np.int64), 0), np.append(counts, total), np.append(rows[text], 0)
-            places = np.append(begin - first[text], 0), np.append(length, 0)
-            columns = [pa.repeat(lang, len(prints) + 1), *map(pa.array, values + places)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "print", "count", "row", "start", "length"])
-
-    return texts.mapInArrow(count, "lang string, print long, count long, row long, start long, length long")
+                    begin, ones = block.begin[runs], np.ones(len(runs), np.int64)
+                    length = block.end[runs + words - 1] - begin
+                    prints, counts, begin, length = _counted(block.text, prints[marked], ones, begin, length)
+                    found.append((prints, counts, begin + at, length))
+                plain.append(block.text)
+                at, total = at + len(block.text), total + len(block.begin)
+            text = np.concatenate(plain)
+            _, counts, begin, length = _counted(text, *map(np.concatenate, zip(*found, strict=True)))
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([None], pa.string()), pa.array([total])], names)
+            for i in range(0, len(counts), 100_000):
+                size = length[i : i + 100_000]
+                ends = np.append(0, np.cumsum(size))
+                shown = text[np.repeat(begin[i : i + 100_000] - ends[:-1], size) + np.arange(ends[-1])]
+                phrases = pa.StringArray.from_buffers(len(size), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(shown))
+                columns = [pa.repeat(lang, len(size)), phrases, pa.array(counts[i : i + 100_000])]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = ["lang", "phrase", "count"]
+    return texts.mapInArrow(count, "lang string, phrase string, count long")
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, least: int = LEAST_COUNT, bits: int = 64) -> tuple[DataFrame, DataFrame]:
@@ -207,20 +207,14 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, least: int = LEAS
     ``und``, a NULL text has no words. Fingerprints of fewer ``bits`` collide more often, which changes no result.
     """
     texts = docs.select(
-        F.monotonically_increasing_id().alias("row"),
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    path = scratch_path(docs.sparkSession, "phrases")
-    _occurrences(texts, _frequent_runs(texts, max_words, least, bits), max_words, bits).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-    totals = found.where("length = 0").groupBy("lang").agg(F.sum("count").alias("n")).where("n > 0")
-    shown = found.where("length > 0").select("lang", "count", "row", "start", "length")
-    raw = F.expr("cast(substring(cast(text AS binary), cast(start AS int) + 1, cast(length AS int)) AS string)")
-    upper, lower = (bytes(range(ord(c), ord(c) + 26)).decode() for c in "Aa")
-    phrase = F.regexp_replace(F.translate(raw, upper, lower), "[ \t]+", " ")
-    exact = shown.join(texts.select("row", "text"), "row").groupBy("lang", phrase.alias("phrase")).agg(F.sum("count").alias("a"))
-    return exact.where(F.col("a") >= least), totals
+    found = _occurrences(texts, _frequent_runs(texts, max_words, least, bits), max_words, bits)
+    counts = found.groupBy("lang", "phrase").agg(F.sum("count").alias("a")).where((F.col("a") >= least) | F.col("phrase").isNull())
+    counts = counts.checkpoint()
+    totals = counts.where("phrase IS NULL AND a > 0").select("lang", F.col("a").alias("n"))
+    return counts.where("phrase IS NOT NULL"), totals
 
 
 def collocations(
@@ -234,7 +228,7 @@ def collocations(
     ``n`` is the number of words in the language. See ``phrase_counts`` for what counts as a phrase.
     """
     counts, totals = phrase_counts(docs, max_words, least)
-    counts = counts.withColumn("words", F.split("phrase", " ")).checkpoint()
+    counts = counts.withColumn("words", F.split("phrase", " "))
     candidates = counts.where(F.size("words") > 1)
     parts = candidates.select("lang", "phrase", "a", "words", F.explode(F.expr("sequence(1, size(words) - 1)")).alias("k")).select(
         "lang",

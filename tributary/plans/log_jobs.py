@@ -31,6 +31,7 @@ from tributary.operators.decode import changes_of, decode_bound, decode_rejects
 from tributary.operators.images import select_image as choose_image
 from tributary.operators.images import typed_orders, update_changes
 from tributary.operators.payloads import record_json
+from tributary.operators.replica import row_history as history_of
 from tributary.session import scratch_path
 from tributary.sources import relay, segments
 from tributary.sources.listings import consumer_lag as lag_of
@@ -262,6 +263,11 @@ def update_changed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return update_changes(changes_of(decoded(spark, tables_dir)))
 
 
+def row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that each logged source row has had, with the times between which it held."""
+    return history_of(changes_of(decoded(spark, tables_dir)))
+
+
 # ------------------------------------------------------------------- rules
 
 RECORD_KEYS = ["source", "log_file", "log_pos", "row_idx"]

@@ -1,10 +1,9 @@
 """Landed binary log files: pick one copy per file and split it into events.
 
-``log_segments`` holds whole log files (``path``, ``modified_at``, ``length``,
-``content``) - the schema of Spark's ``binaryFile`` source, so a folder of
-log files can be read with ``spark.read.format("binaryFile")`` as well.  A
-file may have landed several times; shorter copies are prefixes of the
-longest, so the longest copy is the one to read.
+``log_segments`` is a Parquet table of whole log files (``path``,
+``modified_at``, ``length``, ``content``).  A file may have landed several
+times; shorter copies are prefixes of the longest, so the longest copy is the
+one to read.  ``tributary.streaming.log_folder`` follows log files in a folder.
 
 Choosing the copy looks only at file metadata.  The choice (one row per file)
 is joined back to the content without moving the content: by broadcast when
@@ -102,11 +101,20 @@ def longest_copies(segments: DataFrame) -> DataFrame:
     )
 
 
+def _checksummed(data: bytes) -> bool:
+    """Whether the format description at the start of a log file declares checksums."""
+    if len(data) < len(MAGIC) + HEADER_LEN or data[len(MAGIC) + 4] != FORMAT_DESCRIPTION_EVENT:
+        return False
+    end = len(MAGIC) + struct.unpack_from("<I", data, len(MAGIC) + 9)[0]
+    return len(data) >= end and data[end - 5] != 0
+
+
 def _split_batches(batches):
     """Split each file of a batch into whole events, or reject it.
 
-    Every file also gets one ``summary`` row: its last whole event and the
-    offset just past it, which tells whether the file is complete and closed.
+    Every file also gets one ``summary`` row: its last whole event, the offset
+    just past it, and an error if anything follows there, which tells whether
+    the file is complete and closed.
     """
     out_cols = {n: [] for n in SPLIT_SCHEMA.names}
 
@@ -127,6 +135,7 @@ def _split_batches(batches):
         names = batch.column("log_file").to_pylist()
         seqs = batch.column("file_seq").to_pylist()
         contents = batch.column("content")
+        starts = batch.column("start").to_pylist()
         for k in range(batch.num_rows):
             data = contents[k].as_py()
             src, name, seq = srcs[k], names[k], seqs[k]
@@ -134,27 +143,24 @@ def _split_batches(batches):
                 emit(src, name, seq, None, data, "file does not start with the binary log magic bytes", "magic")
                 continue
             n = len(data)
-            off = 4
-            checksummed = False
-            last = None
+            checksummed = _checksummed(data)
+            if checksummed:
+                emit(src, name, seq, None, data, "file declares event checksums, which are not supported", "checksum")
+            off, last = starts[k], None
             while off + HEADER_LEN <= n:
                 size = struct.unpack_from("<I", data, off + 9)[0]
                 if size < HEADER_LEN or off + size > n:
                     break
-                event = data[off : off + size]
-                if last is None and event[4] == FORMAT_DESCRIPTION_EVENT and event[size - 5] != 0:
-                    checksummed = True
-                last = event
+                last = data[off : off + size]
                 off += size
                 if not checksummed:
-                    emit(src, name, seq, off, event, None, "event")
+                    emit(src, name, seq, off, last, None, "event")
                     if len(out_cols["source"]) >= 8192:
                         yield flush()
-            if checksummed:
-                emit(src, name, seq, None, data, "file declares event checksums, which are not supported", "checksum")
-            elif off < n:
-                emit(src, name, seq, off, data[off:], "incomplete event at the end of the file", "tail")
-            emit(src, name, seq, off, last, None, "summary")
+            left = "incomplete event at the end of the file" if off < n else None
+            if left and not checksummed:
+                emit(src, name, seq, off, data[off:], left, "tail")
+            emit(src, name, seq, off, last, left, "summary")
         if out_cols["source"]:
             yield flush()
 
@@ -168,9 +174,12 @@ def split_segments(copies: DataFrame) -> DataFrame:
     ``kind`` is ``event`` for an event, ``summary`` for the per-file summary,
     or the reason of a reject: ``magic`` or ``checksum`` for a file that cannot
     be read (log_pos NULL, the whole file as ``event``) and ``tail`` for an
-    incomplete trailing event (log_pos its start offset).
+    incomplete trailing event (log_pos its start offset).  A column ``start``
+    of ``copies`` tells where to begin in each file; by default with the first event.
     """
-    return copies.select("source", "log_file", "file_seq", "content").mapInArrow(_split_batches, SPLIT_SCHEMA)
+    start = F.col("start") if "start" in copies.columns else F.lit(len(MAGIC))
+    columns = copies.select("source", "log_file", "file_seq", "content", start.cast("long").alias("start"))
+    return columns.mapInArrow(_split_batches, SPLIT_SCHEMA)
 
 
 def scan_log(segments: DataFrame) -> DataFrame:
@@ -199,7 +208,7 @@ def latest_segment_copies(segments: DataFrame) -> DataFrame:
     copies = longest_copies(segments)
     split = split_segments(copies).where(F.col("kind") != "event")
     per_file = split.groupBy("source", "log_file").agg(
-        F.max(F.col("kind").isin("magic", "tail")).alias("_broken"),
+        F.max((F.col("kind") == "magic") | ((F.col("kind") == "summary") & F.col("error").isNotNull())).alias("_broken"),
         F.max(F.when(F.col("kind") == "summary", byte_at(F.col("event"), 4))).alias("_last_type"),
     )
     complete = ~F.coalesce(F.col("_broken"), F.lit(True))

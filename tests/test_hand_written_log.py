@@ -3,7 +3,7 @@
 from datetime import datetime
 
 import pytest
-from log_builder import DELETE, INSERT, UPDATE, Log, events, relayed
+from log_builder import DELETE, INSERT, ROTATE, STOP, UPDATE, Log, events, relayed
 from pyspark.sql import functions as F
 
 from tributary.functions import values as V
@@ -12,6 +12,7 @@ from tributary.operators.binding import bind_rejects, bind_schema
 from tributary.operators.catalog import table_catalog
 from tributary.operators.decode import changes_of, decode_bound
 from tributary.operators.images import select_image
+from tributary.sources import segments
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +95,21 @@ def test_names_match_exactly(images, log):
 
 def test_relayed_rows_give_the_same_events(spark, log):
     assert relayed(spark, log).count() == events(spark, log).count() == 9
+
+
+def test_only_whole_copies_are_complete(spark, log, tmp_path):
+    stopped, summed = Log(name="bin.000002"), Log(name="bin.000003", checksums=True)
+    stopped.add(STOP)
+    summed.add(ROTATE, b"\x04" + b"\x00" * 7 + b"bin.000004" + b"\x00" * 4)
+    summed_and_cut = Log(name="bin.000004", checksums=True)
+    summed_and_cut.xid()
+    files = [(x.name, x.content) for x in (log, stopped, summed)] + [(summed_and_cut.name, summed_and_cut.content[:-3]), ("bin.000005", b"??")]
+    files.append((log.name, log.content[:-1]))
+    rows = [(f"binlogs/web/{name}", datetime(2026, 2, 2), len(content), content) for name, content in files]
+    spark.createDataFrame(rows, "path string, modified_at timestamp, length long, content binary").write.parquet(str(tmp_path / "t"))
+    found = segments.latest_segment_copies(spark.read.parquet(str(tmp_path / "t"))).orderBy("log_file").collect()
+    assert [(r.log_file[-1], r.copies, r.complete, r.closed) for r in found] == [
+        ("1", 2, True, False), ("2", 1, True, True), ("3", 1, True, True), ("4", 1, False, False), ("5", 1, False, False)
+    ]
+    scanned = segments.scan_log(spark.read.parquet(str(tmp_path / "t"))).collect()
+    assert {(r.log_file, r.log_pos, bytes(r.event)) for r in scanned} == {e[1:] for x in (log, stopped) for e in x.events}

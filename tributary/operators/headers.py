@@ -21,6 +21,7 @@ HEADER_LEN = 19
 QUERY_EVENT = 2
 STOP_EVENT = 3
 ROTATE_EVENT = 4
+XID_EVENT = 16
 FORMAT_DESCRIPTION_EVENT = 15
 TABLE_MAP_EVENT = 19
 WRITE_ROWS_V1, UPDATE_ROWS_V1, DELETE_ROWS_V1 = 23, 24, 25
@@ -95,6 +96,12 @@ def checksum_declared(event: Column) -> Column:
     return (event_type_of(event) == FORMAT_DESCRIPTION_EVENT) & (byte_at(event, F.length(event) - 5) != 0)
 
 
+def statement_text(event: Column) -> Column:
+    """The SQL text of a query event."""
+    body = tail(event, HEADER_LEN)
+    return utf8_text(tail(body, le_uint(body, 11, 2) + byte_at(body, 8) + 14))
+
+
 def statement_log(events: DataFrame) -> DataFrame:
     """Query events (BEGIN, DDL and other statements) with schema and SQL text."""
     e = F.col("event")
@@ -102,7 +109,6 @@ def statement_log(events: DataFrame) -> DataFrame:
     schema_len = byte_at(body, 8)
     status_len = le_uint(body, 11, 2)
     schema_off = status_len + 13
-    sql_off = schema_off + schema_len + 1
     return events.where(event_type_of(e) == QUERY_EVENT).select(
         *POSITION,
         F.timestamp_seconds(le_uint(e, 0, 4)).alias("event_ts"),
@@ -110,5 +116,5 @@ def statement_log(events: DataFrame) -> DataFrame:
         le_uint(body, 4, 4).alias("exec_time"),
         le_uint(body, 9, 2).cast("int").alias("error_code"),
         utf8_text(bytes_at(body, schema_off, schema_len)).alias("schema"),
-        utf8_text(tail(body, sql_off)).alias("sql"),
+        statement_text(e).alias("sql"),
     )

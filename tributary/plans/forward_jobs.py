@@ -15,14 +15,15 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators import rules as R
 from tributary.operators.binding import bind_rejects, bind_schema
 from tributary.operators.decode import changes_of, decode_bound, decode_rejects
 from tributary.operators.images import select_image
-from tributary.operators.payloads import batch_payloads
+from tributary.operators.payloads import batch_payloads, record_json
+from tributary.operators.transactions import rows_events_by_transaction
 from tributary.session import scratch_path
 from tributary.sinks.http import delivery_rejects, deliver
 from tributary.sources import relay, segments
@@ -119,6 +120,49 @@ def relayed_payloads(spark: SparkSession, tables_dir: str, rules: R.RuleSet, sta
     return payloads_of_events(events, rules, start)
 
 
+def transaction_payloads(events: DataFrame, rules: R.RuleSet) -> tuple[DataFrame, DataFrame]:
+    """(payloads, rejects): one payload for each whole transaction with a record, and rows events that belong to none.
+
+    A transaction is whole if no event is missing between its ``BEGIN`` and its commit and all its rows events decode.
+    Payloads have the position of the commit, ``begin_pos`` and ``committed_at``. Each reject has one row.
+    """
+    position = ["source", "log_file", "log_pos"]
+    bound = bind_schema(events)
+    decoded = _stage(decode_bound(bound).drop("layout"), "decoded")
+    broken = bind_rejects(bound).unionByName(decode_rejects(decoded))
+    members = rows_events_by_transaction(events).join(broken.select(*position, F.lit(True).alias("broken")), position, "left")
+    whole = F.min(F.col("unbroken") & F.col("broken").isNull()).over(Window.partitionBy("source", "log_file", "begin_pos"))
+    members = _stage(members.withColumn("whole", whole), "transactions")
+
+    records = R.rules_on_cells(select_image(changes_of(decoded)), rules, keep=[*position, "row_idx"])
+    entry = F.struct("log_pos", "rule_idx", "row_idx", record_json(F.col("database"), F.col("table"), F.col("columns")).alias("json"))
+    gathered = (
+        records.join(members.where("whole").select(*position, "file_seq", "begin_pos", "end_pos", "committed_at"), position)
+        .groupBy("source", "log_file", "file_seq", "begin_pos", "end_pos", "committed_at")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+    payload = F.concat(F.lit("["), F.array_join("entries.json", ","), F.lit("]"))
+    payloads = gathered.select(
+        "source", "log_file", "file_seq", F.col("end_pos").alias("log_pos"), "begin_pos", "committed_at", payload.alias("payload")
+    )
+    held_back = members.where("NOT whole AND broken IS NULL").select(*position).join(events.select(*position, "event"), position)
+    reason = F.lit("not part of a whole committed transaction").alias("error")
+    rejects = held_back.select(*position, F.lit("transaction").alias("stage"), reason, F.col("event").alias("data"))
+    return _stage(payloads, "payloads"), broken.unionByName(rejects)
+
+
+def forward_transactions(
+    spark: SparkSession, tables_dir: str, rule_set: str = "any-db-first-col", endpoint: str | None = None
+) -> DataFrame:
+    """Deliver matching relayed changes one committed transaction at a time, in log order for each server."""
+    rules = _rule_set(spark, tables_dir, rule_set)
+    events = relay.dedupe_relayed_events(read_table(spark, tables_dir, "log_events")).select(*EVENT_COLUMNS)
+    payloads, rejects = transaction_payloads(events, rules)
+    ledger = deliver(payloads, _endpoint(spark, endpoint))
+    _stage(_union([rejects, delivery_rejects(ledger)]), "rejects")
+    return payloads.select("source", "log_file", "log_pos", "begin_pos", "committed_at", "payload")
+
+
 def forward_from_latest(
     spark: SparkSession,
     tables_dir: str,

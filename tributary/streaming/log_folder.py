@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.binary import file_seq
 from tributary.operators.binding import bind_rejects, bind_schema
-from tributary.operators.decode import CHANGE_COLUMNS, changes_of, decode_bound, decode_rejects
+from tributary.operators.decode import changes_of, decode_bound, decode_rejects
 from tributary.operators.headers import TABLE_MAP_EVENT, event_type_of
 from tributary.sources.segments import MAGIC, scan_rejects, split_segments
 from tributary.streaming.relay_stream import EVENT_COLUMNS, of_files, written
@@ -55,9 +55,9 @@ def look(spark: SparkSession, folder: str, work: str) -> bool:
     if not todo:
         return False
 
-    def put(table: DataFrame, name: str, into: str = "overwrite") -> DataFrame:
+    def put(table: DataFrame, name: str) -> DataFrame:
         path = os.path.join(work, name, f"look={number}")
-        table.write.mode(into).parquet(path)
+        table.write.mode("overwrite").parquet(path)
         return spark.read.schema(table.schema).parquet(path)
 
     starts = spark.createDataFrame([tuple(r) for r in todo], "path string, start long")
@@ -85,14 +85,18 @@ def look(spark: SparkSession, folder: str, work: str) -> bool:
 
 def changes(spark: SparkSession, work: str) -> DataFrame:
     """The change table that all finished looks have built."""
-    return _finished(spark, work, "changes").select(*CHANGE_COLUMNS)
+    nothing = changes_of(decode_bound(bind_schema(spark.createDataFrame([], MAPS))))
+    return _finished(spark, work, "changes", nothing)
 
 
 def rejects(spark: SparkSession, work: str) -> DataFrame:
     """What could not be used, with stage and reason."""
-    return _finished(spark, work, "rejects").drop("look")
+    return _finished(spark, work, "rejects", bind_rejects(bind_schema(spark.createDataFrame([], MAPS))))
 
 
-def _finished(spark: SparkSession, work: str, name: str) -> DataFrame:
-    known = _read(spark, work, "offsets", OFFSETS).agg(F.max("look")).first()[0] or 0
-    return spark.read.parquet(os.path.join(work, name)).where(F.col("look") <= known)
+def _finished(spark: SparkSession, work: str, name: str, nothing: DataFrame) -> DataFrame:
+    last = _read(spark, work, "offsets", OFFSETS).agg(F.max("look")).first()[0]
+    if last is None:
+        return nothing
+    schema = nothing.withColumn("look", F.lit(0).cast("long")).schema
+    return spark.read.schema(schema).parquet(os.path.join(work, name)).where(F.col("look") <= last).drop("look")

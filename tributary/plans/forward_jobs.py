@@ -50,14 +50,21 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def payloads_of_events(events: DataFrame, rules: R.RuleSet, start: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def payloads_of_events(
+    events: DataFrame, rules: R.RuleSet, start: DataFrame | None = None, done: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(payloads, rejects) of rows events under a rule set.
 
     ``start`` (source, file_seq, log_pos) keeps only rows events that end
     after the given position of their source; table maps before it still bind
-    the rows after it, because binding runs first.  Decoding output is staged.
+    the rows after it, because binding runs first.  ``done`` (source, log_file,
+    log_pos) does the same with a position for each log file, and a file that it
+    lacks is new.  Decoding output is staged.
     """
     bound = bind_schema(events)
+    if done is not None:
+        reached = done.select("source", "log_file", F.col("log_pos").alias("_done"))
+        bound = bound.join(reached, ["source", "log_file"], "left").where(F.col("log_pos") > F.coalesce("_done", F.lit(0))).drop("_done")
     unbound = bind_rejects(bound)
     todo = bound.where(F.col("map_log_pos").isNotNull())
     if start is not None:

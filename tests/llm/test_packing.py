@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tributary.llm.packing import pack, planned_slots, tokenized_pieces
+from tributary.llm.tokens import MARKERS
 
 # Texts made up to try every rule on white space, marker strings and long words.
-ODD_TEXTS = [None, "", " ", "a  b", "a \n b", "end \n", "x  y", "<|endoftext|> z", "naïve  café\t\n\n ok ", "w" * 9000, "it's 12,5 €!"]
+ODD_TEXTS = [None, "", " ", "a  b", "a \n b", "end \n", "x  y", "<|endoftext|> z", "a <|endoftext|>b c <|endoftext|>", "naïve  café\t\n\n ok ", "w" * 9000, "it's 12,5 €!"]
 
 
 @pytest.fixture(scope="module")
@@ -19,11 +20,12 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, length string").repartition(3)
 
 
-def test_pieces_hold_exactly_the_tokens_of_their_document(spark, docs):
+@pytest.mark.parametrize("markers", [None, MARKERS])
+def test_pieces_hold_exactly_the_tokens_of_their_document(spark, docs, markers):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = markers is None
     pieces = {}
-    for r in tokenized_pieces(docs.where("doc_id <> 3"), capacity=64).orderBy("piece").collect():
+    for r in tokenized_pieces(docs.where("doc_id <> 3"), capacity=64, markers=markers).orderBy("piece").collect():
         before = pieces.setdefault(r.doc_id, [])
         ids = [int.from_bytes(r.ids[i : i + 4], "little") for i in range(0, len(r.ids), 4)]
         assert r.start == sum(map(len, before)) and r.length == len(ids) <= 64

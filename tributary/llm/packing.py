@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.ranks import rank_within
-from tributary.llm.tokens import rank_file, text_encoder
+from tributary.llm.tokens import MARKERS, rank_file, text_encoder
 from tributary.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -25,12 +25,15 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 SLOTS = "length long, from_rank long, to_rank long, first_sequence long, per_sequence long, first_offset long"
 
 
-def tokenized_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, ranks_path: str | None = None) -> DataFrame:
+def tokenized_pieces(
+    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, ranks_path: str | None = None, markers: dict[str, int] | None = None
+) -> DataFrame:
     """Documents as token ids plus an end mark, cut into pieces of at most ``capacity`` tokens.
 
     Reads ``doc_id`` and ``text`` and ignores other columns. A NULL or empty text is the end mark alone. Only
     documents longer than ``capacity`` are cut; all pieces but the first are then full. ``start`` counts the
     document's tokens before the piece, ``ids`` holds little-endian 32-bit ids. Repeated rows stay repeated.
+    Names of special tokens are ordinary text, except for those in ``markers``, which become the ids given there.
     """
     with open(ranks_path or rank_file(), "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary file, about 1 MB
@@ -49,7 +52,7 @@ def tokenized_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, ranks_pat
             yield keys, texts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(ranks.value)
+        encode = text_encoder(ranks.value, markers)
         for batch in batches:
             for keys, texts in grouped(batch):
                 rows = []
@@ -125,7 +128,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with a checksum of its ids."""
-    pieces = tokenized_pieces(read_table(spark, tables_dir, "documents"))
+    pieces = tokenized_pieces(read_table(spark, tables_dir, "documents"), markers=MARKERS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )

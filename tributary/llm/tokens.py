@@ -12,6 +12,8 @@ import numpy as np
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: The vocabulary's rule for splitting text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's special token and its id.
+MARKERS = {"<|endoftext|>": 50256}
 #: Words whose ids are remembered in one task before it starts afresh.
 REMEMBERED_WORDS = 400_000
 #: White space around a single space: there the space need not start a new token.
@@ -23,10 +25,11 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-def text_encoder(ranks: bytes) -> Callable[[list[str]], Iterable[bytes]]:
+def text_encoder(ranks: bytes, markers: dict[str, int] | None = None) -> Callable[[list[str]], Iterable[bytes]]:
     """A function from texts to their token ids, each text's as little-endian 32-bit numbers.
 
-    Marker strings of special tokens are ordinary text, so a document cannot smuggle control tokens in.
+    Each string in ``markers`` becomes its id. Without them, the names of special tokens are ordinary text, so a
+    document cannot smuggle control tokens in.
     No token reaches over a single space before a word, so the ids of a text are those of its words put
     together: each distinct word is encoded once, all new words of a batch in one call. Texts with runs of
     white space that break this rule are encoded whole.
@@ -34,12 +37,12 @@ def text_encoder(ranks: bytes) -> Callable[[list[str]], Iterable[bytes]]:
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=markers or {})
     newline = table[b"\n"]
     known: dict[str, bytes] = {}
 
     def whole(text: str) -> bytes:
-        return np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def learn(words: list[str]) -> None:
         plain = [w for w in words if w.split() == [w]]
@@ -53,7 +56,7 @@ def text_encoder(ranks: bytes) -> Callable[[list[str]], Iterable[bytes]]:
             known[word] = whole(" " + word)
 
     def encode(texts: list[str]) -> Iterable[bytes]:
-        split = [None if _UNSAFE_SPACE.search(t) else t.split(" ") for t in texts]
+        split = [None if _UNSAFE_SPACE.search(t) or any(m in t for m in markers or ()) else t.split(" ") for t in texts]
         words = set().union(*(w[1:] for w in split if w))
         if len(known) + len(words) > REMEMBERED_WORDS:
             known.clear()

@@ -196,6 +196,12 @@ class _Reader:
         return Filter(db, tbl, tuple(cols), node)
 
     def document(self, body) -> RuleSet:
+        try:
+            return self.rule_set(body)
+        except RecursionError:
+            self.fail("the document is nested too deeply")
+
+    def rule_set(self, body) -> RuleSet:
         if isinstance(body, (bytes, bytearray)):
             body = body.decode("utf-8", "replace")
         if isinstance(body, str):
@@ -329,6 +335,15 @@ def _lit_double(x: Lit) -> float:
     return float(x.value) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", x.value) else 0.0
 
 
+def latest_two_versions(rule_sets: DataFrame, validity: DataFrame) -> list[tuple[str, int, RuleSet, int, RuleSet]]:
+    """For each name with two valid versions or more: name, the last but one and its rules, the last and its rules."""
+    valid = rule_sets.join(validity.where("valid").select("rule_set_id"), "rule_set_id")
+    versions: dict[str, list] = {}
+    for r in valid.select("name", "version", "body").orderBy("name", "version").collect():
+        versions.setdefault(r.name, []).append((r.version, parse_rules(r.body)))
+    return [(name, *found[-2], *found[-1]) for name, found in versions.items() if len(found) > 1]
+
+
 def _trunc_range(op: str, n: int) -> tuple[float | None, bool, float | None, bool] | None:
     """Bounds on d equivalent to ``trunc(d) op n`` as (low, low_inclusive, high, high_inclusive)."""
 
@@ -354,6 +369,8 @@ def _trunc_range(op: str, n: int) -> tuple[float | None, bool, float | None, boo
 def _column_vs_literal(row: RowAccess, pos: int, op: str, lit: Lit) -> Column:
     """``$$pos op literal``, in a Parquet-pushable form for plain columns."""
     v = row.value(pos)
+    if lit.kind == "int" and not V.LONG_MIN <= lit.value <= V.LONG_MAX:
+        return F.lit(_PY_OPS[op](0, lit.value))  # all values of a column lie on the same side of it
     plain = row.plain(pos)
     fam = V.FAMILY_OF.get(v.code) if not v.dynamic else None
     if plain is not None and "type_code" not in (plain[1].metadata or {}):
@@ -422,6 +439,8 @@ def _column_vs_column(row: RowAccess, a: int, op: str, b: int) -> Column:
 
 def _literal_vs_column(row: RowAccess, lit: Lit, op: str, pos: int) -> Column:
     v = row.value(pos)
+    if lit.kind == "int" and not V.LONG_MIN <= lit.value <= V.LONG_MAX:
+        return F.lit(_PY_OPS[op](lit.value, 0))
     if lit.kind == "int":
         return _cmp(F.lit(lit.value).cast("bigint"), op, V.as_int(v))
     if lit.kind == "float":
@@ -545,6 +564,47 @@ def rules_on_cells(changes: DataFrame, rules: RuleSet, keep: list, image: str =
     return _records(changes, keep, matches, db, tbl)
 
 
+def matching_records(rules: RuleSet, image: str = "image") -> Column:
+    """The records that a change gives under a rule set, as an array with the texts of each matching filter in order."""
+    row = CellRow(F.col(image))
+    if not rules.filters:
+        return F.array(row.texts(()))
+    records = []
+    for f in rules.filters:
+        cond = compile_where(f.where, row)
+        if f.database:
+            cond = (F.col("database") == f.database) & cond
+        if f.table:
+            cond = (F.col("table") == f.table) & cond
+        records.append(F.when(cond, row.texts(f.columns)))
+    return F.array_compact(F.array(*records))
+
+
+def changed_records(changes: DataFrame, versions: list[tuple[str, int, RuleSet, int, RuleSet]], keep: list) -> DataFrame:
+    """Changes that two versions of a rule set treat differently, for each (name, old version, rules, new version, rules).
+
+    Returns name, ``keep``, old_version, new_version, effect (``added``, ``removed`` or ``altered``), old_records and
+    new_records. All rule sets share one pass over ``changes``.
+    """
+    pairs = [
+        F.struct(
+            F.lit(name).alias("name"),
+            F.lit(old).alias("old_version"),
+            F.lit(new).alias("new_version"),
+            matching_records(old_rules).alias("old_records"),
+            matching_records(new_rules).alias("new_records"),
+        )
+        for name, old, old_rules, new, new_rules in versions
+    ]
+    none = "array<struct<name:string,old_version:int,new_version:int,old_records:array<array<string>>,new_records:array<array<string>>>>"
+    every = F.explode(F.array(*pairs).cast(none)).alias("_v")
+    effect = F.when(F.size("_v.old_records") == 0, "added").when(F.size("_v.new_records") == 0, "removed").otherwise("altered")
+    differ = changes.select(*keep, every).where(F.col("_v.old_records") != F.col("_v.new_records"))
+    return differ.select(
+        "_v.name", *keep, "_v.old_version", "_v.new_version", effect.alias("effect"), "_v.old_records", "_v.new_records"
+    )
+
+
 def table_selector(rules: RuleSet) -> Column | None:
     """A condition on (database, table) that every matching change meets.
 

@@ -36,6 +36,7 @@ from tributary.session import scratch_path
 from tributary.sources import relay, segments
 from tributary.sources.listings import consumer_lag as lag_of
 from tributary.sources.listings import latest_listed_position as listed_start
+from tributary.sources.listings import purgeable_logs as purgeable
 from tributary.sources.tables import read_table
 
 EVENT_COLUMNS = ["source", "log_file", "file_seq", "log_pos", "event"]
@@ -372,6 +373,28 @@ FROM saves s LEFT JOIN head h USING (source)
 """
 
 
+PURGEABLE_LOGS_SQL = r"""
+WITH saves AS (
+  SELECT m.source AS source, CAST(regexp_extract(m.log_file, '\.([0-9]+)$', 1) AS BIGINT) AS seq, m.log_pos AS log_pos
+  FROM (SELECT arg_max({'source': source, 'log_file': log_file, 'log_pos': log_pos}, saved_at) AS m
+        FROM resume_points GROUP BY consumer)
+  WHERE m.log_file IS NOT NULL AND m.log_pos IS NOT NULL
+),
+files AS (
+  SELECT DISTINCT source, log_name, file_size, CAST(regexp_extract(log_name, '\.([0-9]+)$', 1) AS BIGINT) AS seq
+  FROM log_listings JOIN (SELECT source, max(listed_at) AS listed_at FROM log_listings GROUP BY source) USING (source, listed_at)
+),
+needs AS (
+  SELECT f.*, (SELECT count(*) FROM saves s WHERE s.source = f.source
+               AND (s.seq < f.seq OR (s.seq = f.seq AND s.log_pos < f.file_size))) AS needed_by
+  FROM files f
+)
+SELECT source, log_name AS log_file, file_size, needed_by,
+       needed_by = 0 AND seq < max(seq) OVER (PARTITION BY source) AS purgeable
+FROM needs
+"""
+
+
 def latest_listed_position(spark: SparkSession, tables_dir: str, at: datetime = LISTING_TIME) -> DataFrame:
     return listed_start(read_table(spark, tables_dir, "log_listings"), at)
 
@@ -381,6 +404,11 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def purgeable_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which listed log files each server can delete because every consumer has finished them."""
+    return purgeable(read_table(spark, tables_dir, "resume_points"), read_table(spark, tables_dir, "log_listings"))
+
+
 # ------------------------------------------------------------- rule sets
 
 
@@ -403,6 +431,12 @@ def validate_rule_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.validate_documents(read_table(spark, tables_dir, "rule_sets"), layout_widths(spark, tables_dir))
 
 
+def rule_change_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged change that the newest valid version of a rule set forwards differently from the valid one before it."""
+    versions = R.latest_two_versions(read_table(spark, tables_dir, "rule_sets"), validate_rule_sets(spark, tables_dir))
+    return R.changed_records(_images(spark, tables_dir), versions, RECORD_KEYS)
+
+
 def rule_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records produced by each filter of the newest valid version of every rule set.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.binary import file_seq
@@ -48,6 +48,27 @@ def newest_snapshots(listings: DataFrame) -> DataFrame:
     return snap.join(newest, ["source", "listed_at"]).withColumn("file_seq", file_seq(F.col("log_name")))
 
 
+def purgeable_logs(resume_points: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per file of each server's newest snapshot: how many consumers still need it, and whether it can be deleted.
+
+    A consumer needs what lies after its latest saved position; one that never saved a position starts at the end of
+    the log and needs nothing. A server's last file is still being written and stays.
+    """
+    files = newest_snapshots(listings).select("source", F.col("log_name").alias("log_file"), "file_seq", "file_size")
+    saves = latest_saves(resume_points).where(F.col("log_file").isNotNull() & F.col("log_pos").isNotNull())
+    # Consumers with the same position count together, so a server's consumers meet its files in few rows.
+    saves = saves.groupBy("source", file_seq(F.col("log_file")).alias("saved_seq"), F.col("log_pos").alias("saved_pos")).count()
+    unread = (F.col("saved_seq") < F.col("file_seq")) | (
+        (F.col("saved_seq") == F.col("file_seq")) & (F.col("saved_pos") < F.col("file_size"))
+    )
+    needed = files.join(saves, "source", "left").groupBy("source", "log_file", "file_seq", "file_size").agg(
+        F.coalesce(F.sum(F.when(unread, F.col("count"))), F.lit(0)).alias("needed_by")
+    )
+    last = F.max("file_seq").over(Window.partitionBy("source"))
+    free = (F.col("needed_by") == 0) & (F.col("file_seq") < last)
+    return needed.select("source", "log_file", "file_size", "needed_by", free.alias("purgeable"))
+
+
 def consumer_lag(resume_points: DataFrame, listings: DataFrame) -> DataFrame:
     """How far each consumer's latest save trails its server's newest snapshot.
 

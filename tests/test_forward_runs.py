@@ -5,10 +5,10 @@ import shutil
 from datetime import datetime, timezone
 
 import pytest
-from log_builder import DELETE, INSERT, Log, events
+from log_builder import DELETE, INSERT, Log, events, relayed
 
 from tributary.operators import rules as R
-from tributary.plans import daily_jobs, forward_jobs
+from tributary.plans import daily_jobs, forward_jobs, stream_jobs
 
 RULES = R.parse_rules(json.dumps({"filters": [{"table": "people", "columns": [1]}, {"columns": [0], "where": {"left": "$$0", "op": ">=", "right": 5}}]}))
 
@@ -86,3 +86,30 @@ def test_runs_go_on_where_the_last_one_stopped(spark, tmp_path):
     assert found == [
         (log.name if i < 4 else other.name, at[i], d, [_record("people", f"name {i}")]) for i, d in enumerate((2, 3, 3, 5, 5))
     ]
+
+
+def test_each_event_is_judged_by_the_version_of_its_time(spark, tmp_path):
+    log = Log()
+    log.table(1, "shop", "people")
+    at = [log.rows(INSERT, 1, (i, f"name {i}"), (9, "second row"), seconds=s) for i, s in enumerate((5, 10, 15, 25, 35))]
+    log.rows(INSERT, 2, (1, "no table map"), seconds=15)
+    columns = lambda *c, **more: json.dumps({"filters": [{"columns": list(c), **more}]})
+    both = {"filters": [{"columns": [1], "where": {"left": "$$0", "op": "=", "right": 9}}, {"table": "people", "columns": [0]}]}
+    saved = [(1, columns(0), 10), (2, "{", 20), (3, json.dumps(both), 30)]
+    rows = [(v, "people", v, datetime(2026, 1, 2, 0, 0, s), body) for v, body, s in saved] + [(4, "other", 1, datetime(2026, 1, 1), columns(1))]
+    schema = "rule_set_id long, name string, version int, updated_at timestamp, body string"
+
+    def run(events, versions):
+        relayed(spark, log).where(events).coalesce(1).write.mode("append").parquet(str(tmp_path / "log_events.parquet"))
+        spark.createDataFrame([r for r in rows if r[0] in versions], schema).write.mode("overwrite").parquet(str(tmp_path / "rule_sets.parquet"))
+        sent = stream_jobs.forward_with_reload(spark, str(tmp_path), "people", endpoint=f"file://{tmp_path}/sent", work=str(tmp_path / "work"))
+        return sorted((r.log_pos, r.version, [x["columns"] for x in json.loads(r.payload)]) for r in sent.collect())
+
+    segments = "path string, modified_at timestamp, length long, content binary"
+    spark.createDataFrame([], segments).write.parquet(str(tmp_path / "log_segments.parquet"))
+    first = [(at[1], 1, [["1"], ["9"]]), (at[2], 1, [["2"], ["9"]])]
+    assert run(f"log_pos <= {at[2]}", {1, 4}) == first
+    later = [(at[3], 1, [["3"], ["9"]]), (at[4], 3, [["second row"], ["4"], ["9"]])]
+    assert run("true", {1, 2, 3, 4}) == first + later  # repeated rows change nothing
+    sent = [json.loads(x)["headers"]["X-Log-Position"] for f in (tmp_path / "sent").glob("*") for x in f.open()]
+    assert sorted(sent) == sorted(f"web/{log.name}/{p}" for p in at[1:])

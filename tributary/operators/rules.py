@@ -564,8 +564,8 @@ def rules_on_cells(changes: DataFrame, rules: RuleSet, keep: list, image: str =
     return _records(changes, keep, matches, db, tbl)
 
 
-def matching_records(rules: RuleSet, image: str = "image") -> Column:
-    """The records that a change gives under a rule set, as an array with the texts of each matching filter in order."""
+def records_by_filter(rules: RuleSet, image: str = "image") -> Column:
+    """The record that a change gives under each filter of a rule set, in order; NULL where a filter does not match."""
     row = CellRow(F.col(image))
     if not rules.filters:
         return F.array(row.texts(()))
@@ -577,7 +577,12 @@ def matching_records(rules: RuleSet, image: str = "image") -> Column:
         if f.table:
             cond = (F.col("table") == f.table) & cond
         records.append(F.when(cond, row.texts(f.columns)))
-    return F.array_compact(F.array(*records))
+    return F.array(*records)
+
+
+def matching_records(rules: RuleSet, image: str = "image") -> Column:
+    """The records that a change gives under a rule set, in the order of its filters."""
+    return F.array_compact(records_by_filter(rules, image))
 
 
 def changed_records(changes: DataFrame, versions: list[tuple[str, int, RuleSet, int, RuleSet]], keep: list) -> DataFrame:

@@ -564,27 +564,28 @@ def rules_on_cells(changes: DataFrame, rules: RuleSet, keep: list, image: str =
     return _records(changes, keep, matches, db, tbl)
 
 
-def records_by_filter(rules: RuleSet, image: str = "image") -> Column:
-    """The record that a change gives under each filter of a rule set, in order; NULL where a filter does not match."""
-    row = CellRow(F.col(image))
+def with_texts(changes: DataFrame) -> DataFrame:
+    """``changes`` with the texts of all cells of ``image``, converted once for all rules that emit them."""
+    return changes.withColumn("texts", CellRow(F.col("image")).texts(()))
+
+
+def records_by_filter(rules: RuleSet) -> Column:
+    """The record that a change (of ``with_texts``) gives under each filter of a rule set, in order; NULL where none."""
+    texts = F.col("texts")
     if not rules.filters:
-        return F.array(row.texts(()))
+        return F.array(texts)
     records = []
     for f in rules.filters:
-        cond = compile_where(f.where, row)
+        cond = compile_where(f.where, CellRow(F.col("image")))
         if f.database:
             cond = (F.col("database") == f.database) & cond
         if f.table:
             cond = (F.col("table") == f.table) & cond
-        records.append(F.when(cond, row.texts(f.columns)))
+        emitted = F.array(*[F.coalesce(F.get(texts, F.lit(n)), F.lit("")) for n in f.columns]) if f.columns else texts
+        records.append(F.when(cond, emitted))
     return F.array(*records)
 
 
-def matching_records(rules: RuleSet, image: str = "image") -> Column:
-    """The records that a change gives under a rule set, in the order of its filters."""
-    return F.array_compact(records_by_filter(rules, image))
-
-
 def changed_records(changes: DataFrame, versions: list[tuple[str, int, RuleSet, int, RuleSet]], keep: list) -> DataFrame:
     """Changes that two versions of a rule set treat differently, for each (name, old version, rules, new version, rules).
 
@@ -596,15 +597,15 @@ def changed_records(changes: DataFrame, versions: list[tuple[str, int, RuleSet,
             F.lit(name).alias("name"),
             F.lit(old).alias("old_version"),
             F.lit(new).alias("new_version"),
-            matching_records(old_rules).alias("old_records"),
-            matching_records(new_rules).alias("new_records"),
+            F.array_compact(records_by_filter(old_rules)).alias("old_records"),
+            F.array_compact(records_by_filter(new_rules)).alias("new_records"),
         )
         for name, old, old_rules, new, new_rules in versions
     ]
     none = "array<struct<name:string,old_version:int,new_version:int,old_records:array<array<string>>,new_records:array<array<string>>>>"
     every = F.explode(F.array(*pairs).cast(none)).alias("_v")
     effect = F.when(F.size("_v.old_records") == 0, "added").when(F.size("_v.new_records") == 0, "removed").otherwise("altered")
-    differ = changes.select(*keep, every).where(F.col("_v.old_records") != F.col("_v.new_records"))
+    differ = with_texts(changes).select(*keep, every).where(F.col("_v.old_records") != F.col("_v.new_records"))
     return differ.select(
         "_v.name", *keep, "_v.old_version", "_v.new_version", effect.alias("effect"), "_v.old_records", "_v.new_records"
     )

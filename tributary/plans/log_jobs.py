@@ -434,7 +434,8 @@ def validate_rule_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_change_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged change that the newest valid version of a rule set forwards differently from the valid one before it."""
     versions = R.latest_two_versions(read_table(spark, tables_dir, "rule_sets"), validate_rule_sets(spark, tables_dir))
-    return R.changed_records(_images(spark, tables_dir), versions, RECORD_KEYS)
+    # The rules make a large expression; planning it again for every stage of decoding would take longer than the work.
+    return R.changed_records(_images(spark, tables_dir).checkpoint(), versions, RECORD_KEYS)
 
 
 def rule_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

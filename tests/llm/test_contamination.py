@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+import regex
 
 from tributary.llm.contamination import alignment_scores, keep_uncontaminated, leaked_items
 
@@ -64,3 +65,45 @@ def test_short_items_are_found_wherever_they_were_edited(spark):
     docs = spark.createDataFrame(texts, "row long, text string")
     found = leaked_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.row, r.item_id) for r in found} == {(i, i) for i in range(len(items))}
+
+
+def _plain_words(text):
+    """Words as a plain scan sees them: Chinese and Thai characters one by one."""
+    return regex.findall(r"[฀-໿㐀-鿿--[\p{P}\p{S}\p{Z}]]|[\p{L}\p{M}\p{N}--[฀-໿㐀-鿿]]+", text.lower(), regex.V1)
+
+
+def test_leaks_equal_an_alignment_of_all_pairs(spark):
+    random.seed(9)
+    scripts = [
+        (" ", "which of the following is a true or false answer to this question".split()),
+        ("", list("人工智能可以帮助学生理解复杂的问题并找到答案")),
+        ("", list("ปัญญาประดิษฐ์ช่วยให้นักเรียนเข้าใจ")),
+    ]
+    items, texts = [], []
+    for space, words in scripts:
+        for _ in range(12):
+            item = random.choices(words, k=random.randint(3, 25))
+            items.append(space.join(item))
+            for edits in range(5):
+                copy = list(item)
+                for _ in range(edits):
+                    at = random.randrange(len(copy) + 1)
+                    copy[at : at + random.randint(0, 1)] = random.choices(words, k=random.randint(0, 2))
+                noise = lambda: random.choices(words, k=random.randint(0, 30))
+                texts.append(space.join([*noise(), *copy, *noise()]))
+    items += ["“Hello”, said the fox — again…", "第一题：水的沸点是多少？"]
+    texts += ['he wrote: "hello" said the fox, again', "答案见下。第一题，水的沸点是多少", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string").repartition(4)
+    # Two texts share each id of an item.
+    benchmark = spark.createDataFrame([(i // 2, t) for i, t in enumerate(items)], "item_id long, text string")
+    want = {}
+    for row, text in enumerate(texts):
+        for i, item in enumerate(items):
+            a, b = _plain_words(item), _plain_words(text or "")
+            score = _smith_waterman(a, b) / len(a)
+            if score >= 0.6:
+                want[row, i // 2] = max(score, want.get((row, i // 2), 0))
+    got = {}
+    for r in leaked_items(docs, benchmark).collect():
+        got[r.row, r.item_id] = max(r.score, got.get((r.row, r.item_id), 0))
+    assert got == want and {(180, 18), (181, 18)} <= want.keys()

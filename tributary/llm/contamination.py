@@ -1,18 +1,20 @@
 """Finding test items that leaked into training documents, copied or edited.
 
-An item's word n-grams are its seeds. Documents that hold a seed yield the passage around it, and a
-Smith-Waterman alignment of item and passage says how much of the item is there, in order. A copy that scores
-high enough always leaves a certain number of seeds untouched, so passages with fewer are not aligned. Items
-too short for that are searched by shorter n-grams.
+An item's word n-grams are its seeds. A copy that scores high enough always leaves a certain number k of them
+untouched, so of an item's m seeds the rarest m - k + 1 in the corpus include one that every copy holds: only
+these join documents to items. The passage around them is then compared with the item by a Smith-Waterman
+alignment, which says how much of the item is there, in order. Short items are searched by shorter n-grams.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.sources.tables import read_table
@@ -25,8 +27,8 @@ FILTER_BITS = 1 << 22
 #: Passage words aligned at once.
 _ALIGNED_WORDS = 125_000
 
-_IS_WORD = np.zeros(256, bool)
-_IS_WORD[[*range(ord("a"), ord("z") + 1), *range(ord("0"), ord("9") + 1), *range(128, 256)]] = True
+#: Thai and Lao, Burmese, Khmer, Japanese and Chinese characters, which are written without spaces.
+_UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
 _BY_PLACE = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, np.uint64))
 _BY_WORD = np.cumprod(np.full(64, 0xD6E8FEB86659FD93, np.uint64))
 
@@ -36,17 +38,28 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """For each code point: 0 if it separates words, 1 if it is part of one, 2 if it is a word by itself."""
+    # Letters, marks and digits; no code point from 0x40000 on is one.
+    kinds = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x40001)], np.int8)
+    for first, last in _UNSPACED:
+        kinds[first : last + 1] *= 2
+    return kinds
+
+
 def _word_hashes(text: str | None) -> np.ndarray:
-    """A number for each lower-cased word (letters and digits; anything else separates)."""
-    data = np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), np.uint8)
-    inside = _IS_WORD[data]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    if not starts.size:
+    """A number for each lower-cased word; each character of a script written without spaces is one."""
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _character_kinds()[np.minimum(codes, 0x40000)]
+    before = np.concatenate([np.zeros(1, np.int8), kinds[:-1]]) if kinds.size else kinds
+    inside = kinds > 0
+    first = np.flatnonzero(((before != 1) | (kinds == 2))[inside])
+    if not first.size:
         return np.zeros(0, np.uint64)
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    return _mixed(np.add.reduceat((data[inside] + np.uint64(1)) * _BY_PLACE[place % len(_BY_PLACE)], first))
+    letters = codes[inside]
+    place = np.arange(letters.size) - np.repeat(first, np.diff(first, append=letters.size))
+    return _mixed(np.add.reduceat((letters + np.uint64(1)) * _BY_PLACE[place % len(_BY_PLACE)], first))
 
 
 def _ngrams(words: np.ndarray, width: int) -> np.ndarray:
@@ -65,29 +78,46 @@ def _filter_slots(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _filter_of(seeds: DataFrame) -> np.ndarray:
-    """Which filter slots the ``seed`` values take; at most FILTER_BITS numbers reach the driver."""
+    """For each filter slot, the largest ``reach`` of the ``seed`` values in it, as a power of two (0: none).
+
+    At most FILTER_BITS numbers reach the driver.
+    """
 
     def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             taken = np.concatenate(_filter_slots(batch["seed"].to_numpy(np.int64).view(np.uint64)))
-            yield pd.DataFrame({"slot": np.unique(taken)})
+            power = np.ceil(np.log2(np.tile(batch["reach"], 2))).astype(np.int32) + 1
+            yield pd.DataFrame({"slot": taken, "power": power}).groupby("slot", as_index=False).max()
 
-    taken = np.zeros(FILTER_BITS, bool)
-    taken[seeds.select("seed").mapInPandas(slots, "slot long").distinct().toPandas()["slot"].to_numpy(np.int64)] = 1
-    return np.packbits(taken)
+    taken = np.zeros(FILTER_BITS, np.int8)
+    found = seeds.select("seed", "reach").mapInPandas(slots, "slot long, power int")
+    found = found.groupBy("slot").agg(F.max("power").alias("power")).toPandas()
+    taken[found["slot"].to_numpy(np.int64)] = found["power"]
+    return taken
 
 
-def _hits(words: np.ndarray, widths: list[int], taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places, in order, and numbers of the n-grams of ``widths`` words that the filter lets through."""
-    places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def _hits(words: np.ndarray, widths: list[int], taken: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places, in order, numbers and reach of the n-grams of ``widths`` words that the filter lets through."""
+    places, found, powers = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int8)]
     for width in widths:
         ngrams = _ngrams(words, width)
         one, two = _filter_slots(ngrams)
-        places.append(np.flatnonzero(taken[one] & taken[two]))
+        power = np.minimum(taken[one], taken[two])
+        places.append(np.flatnonzero(power))
         found.append(ngrams[places[-1]])
+        powers.append(power[places[-1]])
     at = np.concatenate(places)
     order = np.argsort(at, kind="stable")
-    return at[order], np.concatenate(found)[order]
+    return at[order], np.concatenate(found)[order], 1 << (np.concatenate(powers)[order].astype(np.int64) - 1)
+
+
+def _around(at: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Start and end of the stretches that ``reach`` to either side of ``at`` covers, with the hits in each."""
+    order = np.argsort(at - reach, kind="stable")
+    starts, ends = (at - reach)[order], np.maximum.accumulate((at + reach)[order])
+    cuts = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+    for run in np.split(np.arange(at.size), cuts) if at.size else ():
+        yield max(0, int(starts[run[0]])), int(ends[run[-1]]), np.sort(order[run])
 
 
 def seed_width(words: int, width: int, min_score: float) -> tuple[int, int]:
@@ -102,6 +132,11 @@ def seed_width(words: int, width: int, min_score: float) -> tuple[int, int]:
     return width, max(1, words - width + 1 - max(1, width - 1) * lost)
 
 
+def _reach(words: int, min_score: float) -> int:
+    """Most words that a copy of an item of ``words`` words can take up, words added in between included."""
+    return words + int(words * (1 - min_score) + 1)
+
+
 def _items(benchmark: DataFrame, width: int, min_score: float) -> DataFrame:
     """Each item's words and seeds, as numbers, with how often it has each seed and how many a copy must have."""
 
@@ -110,39 +145,49 @@ def _items(benchmark: DataFrame, width: int, min_score: float) -> DataFrame:
             found = []
             for item_id, text in zip(batch["item_id"], batch["text"], strict=True):
                 words = _word_hashes(text)
-                own, least = seed_width(len(words), width, min_score)
-                seeds, times = np.unique(_ngrams(words, own) if len(words) >= width else words[:0], return_counts=True)
-                found.append((item_id, words.view(np.int64), seeds.view(np.int64), times, own, least))
-            yield pd.DataFrame(found, columns=["item_id", "item", "seeds", "times", "width", "least"])
+                if len(words) >= width:
+                    own, least = seed_width(len(words), width, min_score)
+                    seeds, times = np.unique(_ngrams(words, own), return_counts=True)
+                    reach = _reach(len(words), min_score)
+                    found.append((item_id, words.view(np.int64), seeds.view(np.int64), times, own, least, reach))
+            yield pd.DataFrame(found, columns=["item_id", "item", "item_seeds", "times", "width", "least", "reach"])
 
-    return benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").mapInPandas(
-        parse, "item_id long, item array<long>, seeds array<long>, times array<long>, width int, least int"
-    )
+    kinds = "item_id long, item array<long>, item_seeds array<long>, times array<long>, width int, least int, reach long"
+    named = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
+    return named.mapInPandas(parse, kinds).withColumn("key", F.monotonically_increasing_id())
 
 
-def _passages(rows: DataFrame, seeds: DataFrame, margin: int) -> DataFrame:
-    """The words around each run of seeds in a document, ``margin`` to either side; runs that meet are one."""
+def _passages(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The words around each run of seeds in a document, as far as their items reach; runs that meet are one."""
     shared = rows.sparkSession.sparkContext.broadcast(_filter_of(seeds))
     widths = [r.width for r in seeds.select("width").distinct().collect()]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        taken = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
             found = []
             for row, text in zip(batch["row"], batch["text"], strict=True):
                 words = _word_hashes(text)
-                at, ngrams = _hits(words, widths, taken)
-                gaps = np.flatnonzero(np.diff(at) > 2 * margin) + 1
-                for run, held in zip(np.split(at, gaps), np.split(ngrams, gaps), strict=True) if at.size else ():
-                    first = max(0, run[0] - margin)
-                    passage = words[first : run[-1] + max(widths) + margin].view(np.int64)
-                    found.append((row, first, passage, held.view(np.int64), run))
+                at, ngrams, reach = _hits(words, widths, shared.value)
+                for first, last, run in _around(at, reach):
+                    passage = words[first : last + max(widths)].view(np.int64)
+                    found.append((row, first, passage, ngrams[run].view(np.int64), at[run]))
             yield pd.DataFrame(found, columns=["row", "first", "passage", "seeds", "places"])
 
     kinds = "row long, first long, passage array<long>, seeds array<long>, places array<long>"
     return rows.mapInPandas(cut, kinds)
 
 
+def _rarest(seeds: DataFrame, hits: DataFrame) -> DataFrame:
+    """``key`` and ``seed`` of each item's rarest seeds: so many that the others are too few for a copy."""
+    common = hits.groupBy("seed").agg(F.count("*").alias("hits"))
+    by_item = Window.partitionBy("key")
+    rarer = by_item.orderBy(F.coalesce("hits", F.lit(0)), "seed").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = seeds.join(common, "seed", "left").withColumns(
+        {"so_far": F.sum("times").over(rarer), "all": F.sum("times").over(by_item)}
+    )
+    return ranked.where("so_far - times <= all - least AND hits IS NOT NULL").select("key", "seed")
+
+
 def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     """Smith-Waterman score of each item with its passage: 1 for an equal word, -1 for a changed, added or lost one."""
     scores = np.zeros(len(items), np.int32)
@@ -179,37 +224,36 @@ def leaked_items(
 
     Returns ``row``, ``item_id``, ``score`` (1 for a whole copy) and the places ``first_word`` and
     ``last_word`` of the outermost seeds, one row for each passage. Items without an id or of fewer than
-    ``width`` words, and NULL or empty texts on either side, match nothing.
+    ``width`` words, and NULL or empty texts on either side, match nothing. Texts that share an ``item_id`` are
+    searched one by one.
     """
     items = _items(benchmark, width, min_score).checkpoint()
-    longest = items.agg(F.max(F.size("item"))).first()[0] or 0
-    seeds = items.select("item_id", "width", "least", F.inline(F.arrays_zip("seeds", "times")).alias("seed", "times")).distinct()
-    passages = _passages(docs.select("row", "text"), seeds, longest + longest // 4).checkpoint()
-    hits = passages.select("row", "first", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
+    seeds = items.select("key", "width", "least", "reach", F.inline(F.arrays_zip("item_seeds", "times")).alias("seed", "times"))
+    passages = _passages(docs.select("row", "text"), seeds).checkpoint()
+    hits = passages.select("row", "first", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
+    # Read from a checkpoint, both sides of the join are plain shuffles, and Spark splits a very common seed.
     pairs = (
-        hits.select("row", "first", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
-        .join(seeds, "seed")
-        .groupBy("row", "first", "item_id")
-        .agg(
-            F.min("place").alias("first_word"),
-            F.max(F.col("place") + F.col("width") - 1).alias("last_word"),
-            (F.sum("times") >= F.min("least")).alias("enough"),
-        )
-        .where("enough")
-        .drop("enough")
-    )
-    candidates = pairs.join(passages.select("row", "first", "passage"), ["row", "first"]).join(
-        items.select("item_id", "item").distinct(), "item_id"
+        hits.join(_rarest(seeds, hits).checkpoint(), "seed")
+        .groupBy("row", "first", "key")
+        .agg(F.min("place").alias("from"), F.max("place").alias("to"))
     )
+    candidates = pairs.join(passages, ["row", "first"]).join(items, "key")
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            near = []
-            for r in batch.itertuples():
-                reach = len(r.item) + len(r.item) // 4
-                near.append(r.passage[max(0, r.first_word - r.first - reach) : r.last_word - r.first + 1 + reach])
-            score = alignment_scores(list(batch["item"]), near) / batch["item"].str.len()
-            yield batch.assign(score=score)[["row", "item_id", "score", "first_word", "last_word"]][score >= min_score]
+            found, whole, near = [], [], []
+            for r in batch.to_dict("records"):
+                start, end = r["from"] - r["reach"], r["to"] + r["reach"] + r["width"]
+                inside = (r["places"] >= start) & (r["places"] < end)
+                held = np.isin(r["item_seeds"], r["seeds"][inside])
+                if r["times"][held].sum() >= r["least"]:
+                    places = r["places"][inside & np.isin(r["seeds"], r["item_seeds"])]
+                    found.append((r["row"], r["item_id"], places.min(), places.max() + r["width"] - 1))
+                    whole.append(r["item"])
+                    near.append(r["passage"][max(0, start - r["first"]) : end - r["first"]])
+            scored = pd.DataFrame(found, columns=["row", "item_id", "first_word", "last_word"])
+            scored["score"] = alignment_scores(whole, near) / np.array([len(w) for w in whole], np.float64)
+            yield scored[scored["score"] >= min_score]
 
     return candidates.mapInPandas(align, "row long, item_id long, score double, first_word long, last_word long")
 

@@ -95,7 +95,7 @@ def _endpoint(spark: SparkSession, endpoint: str | None) -> str:
 def archive_payloads(spark: SparkSession, tables_dir: str, rule_set: str = "customer-sync") -> tuple[DataFrame, DataFrame]:
     """Payloads and rejects of every rows event in landed log files."""
     rules = _rule_set(spark, tables_dir, rule_set)
-    split = segments.split_segments(segments.longest_copies(read_table(spark, tables_dir, "log_segments")))
+    split = segments.split_once(read_table(spark, tables_dir, "log_segments"))
     events = split.where(F.col("kind") == "event").select(*EVENT_COLUMNS)
     payloads, rejects = payloads_of_events(events, rules)
     return payloads, _union([segments.scan_rejects(split), rejects])
@@ -239,7 +239,7 @@ def archive_to_changes(spark: SparkSession, tables_dir: str, out_dir: str | None
     from tributary.session import checkpoint_dir
 
     out = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/archive"
-    split = segments.split_segments(segments.longest_copies(read_table(spark, tables_dir, "log_segments")))
+    split = segments.split_once(read_table(spark, tables_dir, "log_segments"))
     events = split.where(F.col("kind") == "event").select(*EVENT_COLUMNS)
     bound = bind_schema(events)
     decoded = _stage(decode_bound(bound).drop("layout"), "decoded")

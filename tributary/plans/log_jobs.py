@@ -305,7 +305,7 @@ def _rejects_union(frames: list[DataFrame]) -> DataFrame:
 
 def isolate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every input the decoding could not use, once, with its stage and reason; written as a table of rejects."""
-    split = segments.split_segments(segments.longest_copies(read_table(spark, tables_dir, "log_segments")))
+    split = segments.split_once(read_table(spark, tables_dir, "log_segments"))
     resolved = relay.relayed_events_and_rejects(read_table(spark, tables_dir, "log_events"))
     events = (
         split.where(F.col("kind") == "event")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.binary import byte_at, file_seq
+from tributary.session import scratch_path
 
 MAGIC = b"\xfebin"
 HEADER_LEN = 19
@@ -182,6 +183,13 @@ def split_segments(copies: DataFrame) -> DataFrame:
     return columns.mapInArrow(_split_batches, SPLIT_SCHEMA)
 
 
+def split_once(segments: DataFrame) -> DataFrame:
+    """``split_segments`` of the longest copy of each landed log file, written as a table for jobs that read it more than once."""
+    path = scratch_path(segments.sparkSession, "split-events")
+    split_segments(longest_copies(segments)).write.parquet(path)
+    return segments.sparkSession.read.parquet(path)
+
+
 def scan_log(segments: DataFrame) -> DataFrame:
     """One row per complete event of the longest copy of each landed log file.
 
@@ -228,6 +236,7 @@ def latest_segment_copies(segments: DataFrame) -> DataFrame:
 __all__ = [
     "longest_copies",
     "split_segments",
+    "split_once",
     "scan_log",
     "scan_rejects",
     "latest_segment_copies",

@@ -82,3 +82,16 @@ def test_words_before_known_data_reveal_new_identifiers(spark):
     docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, doc_id long, text string")
     new = personal_data.find_personal_data(docs).where("kind = 'id'").collect()
     assert [(s.row, s.found) for s in new] == [(8, "555 0199 22")]
+
+
+def test_new_identifiers_take_many_forms(spark):
+    # Invented people, accounts and codes.
+    known = [f"{i} questions go to write me at person{i}@mail{i}.example today" for i in range(12)]
+    new = ["GB29NWBK60161331926819", "GB29 NWBK 6016 1331 9268 19", "AB12CD345", "jane (at) example (dot) com"]
+    new += ["jane at example dot com", "jane[at]mail.example.com", "555 0199 22"]
+    other = ["home", "noon", "12", "example.com"]
+    texts = [*known, *[f"please write me at {x}, thanks" for x in new + other], *[f"parts of type {x}, thanks" for x in new]]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, doc_id long, text string")
+    found = personal_data.find_personal_data(docs).where("kind = 'id'").collect()
+    assert sorted((s.row, s.found) for s in found) == [(len(known) + i, x) for i, x in enumerate(new)]
+    assert personal_data.find_personal_data(docs.where("false")).count() == 0

@@ -1,9 +1,9 @@
 """Finding personal data, also identifiers that no fixed pattern names.
 
 E-mail and network addresses, card and phone numbers have known forms. They are the seeds: the words before
-them are patterns, and number-like strings after the same words are instances that may be personal data as
-well. Patterns and instances vouch for each other in rounds, and what follows a pattern of high confidence is
-reported as an ``id``.
+them are patterns, and codes, numbers and spelled-out addresses after the same words are instances that may be
+personal data as well. Patterns and instances vouch for each other in rounds, and what follows a pattern of high
+confidence is reported as an ``id``.
 """
 
 from __future__ import annotations
@@ -29,7 +29,18 @@ KNOWN = [
     Kind("card", r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){13,}+", f"{_DIGITS} <= 19 AND luhn_check(regexp_replace(m, '[^0-9]', ''))"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", f"{_DIGITS} BETWEEN 10 AND 15"),
 ]
-CANDIDATE = Kind("id", r"(?<![0-9A-Za-z])[A-Za-z]{0,3}[0-9](?:[\x20.-]?[0-9]){5,}+")
+
+_AT, _DOT = r"\x20?[(\[{]\x20?(?i:at)\x20?[)\]}]\x20?", r"(?:\x20?[(\[{]\x20?|\x20)(?i:dot)(?:\x20?[)\]}]\x20?|\x20)"
+_NAME, _HOST = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++", "[A-Za-z0-9-]++"
+_SPELLED_OUT = f"{_NAME}(?:{_AT}{_HOST}(?:(?:[.]|{_DOT}){_HOST})++|\\x20(?i:at)\\x20{_HOST}(?:{_DOT}{_HOST})++)"
+# Letters and digits, also in groups: 555 0199 22, AB12CD345, GB29 NWBK 6016 1331 9268 19.
+_CODE = r"(?<![0-9A-Za-z])[A-Za-z]*+[0-9](?:[\x20.-]?(?:[A-Z]{1,4}[\x20-]?)?[0-9])*+[A-Za-z]*+"
+#: What can be a new identifier: an e-mail address in words, or a code of six characters with three digits.
+CANDIDATE = Kind(
+    "id",
+    f"{_SPELLED_OUT}|{_CODE}",
+    f"length(regexp_replace(m, '[^0-9A-Za-z]', '')) >= 6 AND ({_DIGITS} >= 3 OR m rlike '(?i)[^a-z]at[^a-z]')",
+)
 
 
 def pattern_confidence(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -37,18 +48,19 @@ def pattern_confidence(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     A seed is believed fully. A pattern's confidence is the belief in its instances over their number plus
     one, and another instance is believed as far as at least one of its patterns is right. Each instance of a
-    pattern counts once, however often a text was copied.
+    pattern counts once, however often a text was copied. Sums are checkpointed before they are joined, so that
+    Spark can split a very common pattern or instance.
     """
     state = edges.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
     state = state.withColumn("belief", F.col("seed").cast("double")).checkpoint()
     for number in range(rounds):
         patterns = state.groupBy("pattern").agg(
             (F.sum("belief") / (F.count("*") + 1)).alias("confidence"), F.count_if("seed").alias("seeds")
-        )
+        ).checkpoint()
         if number == rounds - 1:
             return patterns
         doubt = F.exp(F.sum(F.log1p(-F.col("confidence"))))
-        believed = state.join(patterns, "pattern").groupBy("instance").agg((1 - doubt).alias("found"))
+        believed = state.join(patterns, "pattern").groupBy("instance").agg((1 - doubt).alias("found")).checkpoint()
         state = (
             state.join(believed, "instance")
             .withColumn("belief", F.when(F.col("seed"), F.lit(1.0)).otherwise(F.col("found")))

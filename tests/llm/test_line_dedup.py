@@ -10,25 +10,40 @@ def _near(a, b):
     return len(a) == len(b) + 1 and any(a[:i] + a[i + 1 :] == b for i in range(len(a)))
 
 
-def test_every_pair_within_one_word_is_found(spark):
+def test_lines_go_if_a_line_that_stays_is_within_one_word(spark):
     random.seed(5)
     lines = lambda: [" ".join(random.choices("abc", k=random.randint(3, 9))) for _ in range(random.randint(0, 5))]
     texts = [(d, "\n".join(lines())) for d in range(150)]
     long = [f"w{i}" for i in range(3000)]  # one very long line, then with a word changed, added and lost
     texts += [(200, " ".join(long)), (201, " ".join([*long[:9], "x", *long[10:]])), (202, " ".join([*long, "x"])), (203, " ".join(long[1:]))]
-    earlier, seen, want = [], set(), set()
+    stay, seen, want = [], set(), set()
     for doc, text in texts:
         for at, line in enumerate(text.split("\n")):
             words = line.split(" ")
+            if line == "":
+                continue
             if line in seen:
                 want.add((doc, at))
-            seen |= {line} - {""}
-            if len(words) >= 5:
-                if any(_near(words, e) for e in earlier):
-                    want.add((doc, at))
-                earlier.append(words)
+            elif len(words) >= 5 and any(_near(words, e) for e in stay):
+                want.add((doc, at))
+            elif len(words) >= 5:
+                stay.append(words)
+            seen.add(line)
     docs = spark.createDataFrame([(d, d, t) for d, t in texts], "row long, doc_id long, text string").repartition(4)
-    assert {(r.row, r.at) for r in repeated_lines(docs).collect()} == want
+    assert {(r.row, r.at) for r in repeated_lines(docs, ordered_rounds=1000).collect()} == want
+
+    # In hashed order other lines stay, but never two partners, and every line that goes has a partner that stays.
+    found = {(r.row, r.at) for r in repeated_lines(docs, ordered_rounds=0).collect()}
+    lines = {(d, at): line.split(" ") for d, t in texts for at, line in enumerate(t.split("\n")) if line.count(" ") >= 4}
+    kept = [words for place, words in lines.items() if place not in found]
+    assert not any(_near(a, b) for i, a in enumerate(kept) for b in kept[:i])
+    assert all(any(_near(lines[place], k) for k in kept) for place in found & lines.keys())
+
+
+def test_chains_of_small_changes_keep_what_no_other_line_resembles(spark):
+    chain = ["a b c d e f", "x b c d e f", "x y c d e f", "x y z d e f"]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(chain)], "row long, doc_id long, text string")
+    assert {r.row for r in repeated_lines(docs).collect()} == {1, 3}
 
 
 def test_texts_keep_their_other_lines_and_columns(spark):

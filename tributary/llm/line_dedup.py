@@ -1,9 +1,10 @@
 """Removing lines that repeat across documents, word for word or with one word changed.
 
-Exact copies are found by the hash of the line, whatever its length. Two longer lines are within one edit if leaving out one word of each, or of the longer one, makes them equal. So each
-line is keyed by its neighbourhood: hashes of all its variants with one word left out. Lines that share a key
-are compared word by word, and every line with an earlier partner goes. Only lines that share their first or
-last words with another can have a partner, so only these emit variants. All steps are native expressions.
+Exact copies are found by the hash of the line, whatever its length. Two longer lines are within one edit if leaving
+out one word of each, or of the longer one, makes them equal. So each line is keyed by its neighbourhood: hashes of all
+its variants with one word left out. Lines that share a key are compared word by word, and a line goes if one that
+stays is its partner. Only lines that share their first or last words with another can have a partner, so only these
+emit variants. All steps are native expressions.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from tributary.sources.tables import read_table
 MIN_WORDS = 5
 #: Characters that make up for a word in scripts written without spaces.
 CHARS_PER_WORD = 2
+#: Rounds in which the earliest of several partners stays. What is open after them is settled in hashed order, which
+#: takes few more rounds, however long the chains of partners are.
+ORDERED_ROUNDS = 8
 #: Bits of the filter that most lines stop at before their texts are shuffled: at most a million groups of 64.
 FILTER_BITS = 1 << 26
 
@@ -95,7 +99,8 @@ def _with_possible_partner(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """First places and words of the distinct lines that start or end like another one."""
     ends = distinct.select("place", "key", F.explode("ends").alias("end"))
     common = ends.groupBy("end").agg(F.count("*").alias("lines")).where("lines > 1")
-    places = ends.join(common, "end").select("place", "key").distinct().checkpoint()
+    # Read from checkpoints, the sides of these joins are plain shuffles, and Spark splits a very common start.
+    places = ends.join(common.checkpoint(), "end").select("place", "key").distinct().checkpoint()
     found = _possibly_at(lines.select("place", "line"), places).join(places, "place")
     return found.select("place", "key", _words().alias("words")).checkpoint()
 
@@ -134,32 +139,57 @@ def _one_edit_apart(a: str, b: str) -> str:
     return f"abs(size({a}) - size({b})) <= 1 AND {rest} = {same}"
 
 
-def _edited(lines: DataFrame) -> DataFrame:
-    """``key`` of the lines of which an earlier line is one edit apart."""
+def _partners(lines: DataFrame) -> DataFrame:
+    """``place`` and ``key`` of lines by ``group``: those of one group are one edit apart from each other."""
     changed, longer, shorter = _variants(lines)
-    # All that share a key without the changed word are one edit apart from each other: the earliest will do.
-    met = changed.groupBy("variant").agg(F.count("*").alias("lines"), F.min("place").alias("earlier"))
-    pairs = changed.join(met.where("lines > 1"), "variant").select("place", "earlier").where("earlier < place")
+    # Lines that share a key without the changed word are compared with the earliest of them.
+    met = changed.groupBy("variant").agg(F.count("*").alias("lines"), F.min("place").alias("earlier")).where("lines > 1")
+    same_size = changed.join(met.checkpoint(), "variant").select(
+        "place", "earlier", F.struct(F.col("variant").alias("a"), F.lit(0).alias("b")).alias("group")
+    )
     # A longer line meets the one text that it has one word more than, or a few with the same words.
     grown = longer.withColumnRenamed("place", "long").join(shorter.withColumnRenamed("place", "short"), "variant")
-    pairs = pairs.union(grown.select(F.greatest("long", "short"), F.least("long", "short"))).distinct()
+    grown = grown.select(F.greatest("long", "short").alias("place"), F.least("long", "short").alias("earlier")).distinct()
+    pair = F.struct(F.xxhash64("place", "earlier").alias("a"), F.hash("place", "earlier").alias("b"))
+    pairs = same_size.where("earlier < place").unionByName(grown.withColumn("group", pair))
     later = lines.select("place", "key", F.col("words").alias("now"))
-    earlier = lines.select(F.col("place").alias("earlier"), F.col("words").alias("before"))
+    earlier = lines.select(F.col("place").alias("earlier"), F.col("key").alias("earlier_key"), F.col("words").alias("before"))
     checked = pairs.join(later, "place").join(earlier, "earlier").where(_one_edit_apart("now", "before"))
-    return checked.select("key").distinct()
+    both = F.array(F.struct("place", "key"), F.struct(F.col("earlier").alias("place"), F.col("earlier_key").alias("key")))
+    return checked.select("group", F.inline(both)).distinct()
+
 
+def _edited(lines: DataFrame, ordered_rounds: int) -> DataFrame:
+    """``key`` of the lines that go because a line that stays is one edit apart.
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``row`` and ``at`` of every line of ``docs`` (``row``, ``doc_id``, ``text``) that an earlier one makes redundant.
+    In each round, lines that come first in all their groups stay, and the others of these groups go.
+    """
+    undecided, number = _partners(lines).checkpoint(), 0
+    gone = undecided.select("key").where("false")
+    while not undecided.isEmpty():
+        turn = F.struct((F.lit(0).cast("long") if number < ordered_rounds else F.xxhash64("place")).alias("draw"), "place")
+        first = undecided.groupBy("group").agg(F.min(turn)["place"].alias("first")).checkpoint()
+        led = undecided.join(first, "group").groupBy("place").agg(F.min(F.col("place") == F.col("first")).alias("stays"))
+        settled = first.join(led.where("stays").select(F.col("place").alias("first")), "first").checkpoint()
+        removed = undecided.join(settled, "group").where("place <> first").select("place", "key").distinct().checkpoint()
+        gone = gone.unionByName(removed.select("key"))
+        undecided = undecided.join(settled, "group", "left_anti").join(removed, "place", "left_anti").checkpoint()
+        number += 1
+    return gone
+
+
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, ordered_rounds: int = ORDERED_ROUNDS) -> DataFrame:
+    """``row`` and ``at`` of every line of ``docs`` (``row``, ``doc_id``, ``text``) that another one makes redundant.
 
     The earliest line is that of the smallest ``doc_id`` (NULL before all), then the first in the input. An
     exact copy of any line that is not blank is redundant; a line with one word changed, added or lost only if
-    both have ``min_words`` words. In scripts without spaces, characters take the place of words, and the
+    both have ``min_words`` words and the other line stays. Of such lines the earliest stays; only in chains that
+    ``ordered_rounds`` rounds do not settle can it be a later one. In scripts without spaces, characters take the place of words, and the
     least length is CHARS_PER_WORD times as many.
     """
     lines = _lines(docs)
     distinct = _distinct_lines(lines, min_words)
-    edited = _edited(_with_possible_partner(lines, distinct)).withColumn("first", F.lit(None).cast(lines.schema["place"].dataType))
+    edited = _edited(_with_possible_partner(lines, distinct), ordered_rounds).withColumn("first", F.lit(None).cast(lines.schema["place"].dataType))
     copied = distinct.where("copies > 1").withColumnRenamed("place", "first")
     # A key that is in both goes by the missing place: none of its lines is early enough to stay.
     redundant = edited.select("key", F.lit(True).alias("edited"), "first").unionByName(

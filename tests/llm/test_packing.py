@@ -71,3 +71,10 @@ def test_plan_equals_best_fit_one_by_one():
 
 def test_no_documents(spark, docs):
     assert pack(tokenized_pieces(docs.where("false"))).count() == 0
+
+
+def test_packing_again_replaces_the_old_places(spark):
+    pieces = spark.createDataFrame([(i, 5, 7, 7) for i in range(10)], "doc_id long, length long, offset long, sequence_id long")
+    got = pack(pieces, 10)
+    assert sorted(got.columns) == sorted(pieces.columns)
+    assert sorted((r.sequence_id, r.offset) for r in got.collect()) == [(s, o) for s in range(5) for o in (0, 5)]

@@ -52,3 +52,10 @@ def test_slots_are_gapless_with_repeated_and_missing_keys(spark):
     assert sum(map(len, shards.values())) == 500
     assert all(sorted(slots) == list(range(len(slots))) for slots in shards.values())
     assert sharded(records.where("false"), "key", [1.0] * 5).count() == 0
+
+
+def test_other_columns_stay_whatever_their_names(spark):
+    records = spark.createDataFrame([(i, f"t{i}", f"p{i}", f"a{i}", 99) for i in range(50)], "id long, _tie string, _part string, _at string, shard int")
+    got = sharded(records, "id", [1.0] * 3)
+    assert got.columns == ["id", "_tie", "_part", "_at", "shard", "slot"]
+    assert all(r[1:4] == (f"t{r.id}", f"p{r.id}", f"a{r.id}") and r.shard < 3 for r in got.collect())

@@ -105,10 +105,10 @@ def planned_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: a slot for each in as few sequences as best fit needs.
 
-    ``pieces`` needs ``length`` (1 to ``capacity``); every other column is carried along. Offsets in a
-    sequence are gapless from 0. Which of two equally long pieces takes which slot carries no meaning.
+    ``pieces`` needs ``length`` (1 to ``capacity``); every other column is carried along, but for an
+    earlier ``sequence_id`` and ``offset``, which the new ones replace. Offsets in a sequence are gapless from 0. Which of two equally long pieces takes which slot carries no meaning.
     """
-    staged = pieces.withColumn("_piece", F.monotonically_increasing_id()).checkpoint()
+    staged = pieces.drop("sequence_id", "offset").withColumn("_piece", F.monotonically_increasing_id()).checkpoint()
     ranked = rank_within(staged.select("_piece", "length"), ["length"], [], "_rank")
     # One row for each length up to the capacity, whatever the number of documents.
     counts = {r["length"]: r["count"] for r in ranked.groupBy("length").count().collect()}

@@ -32,8 +32,13 @@ def shard_of(key: Column, weights: list[float]) -> Column:
 
 
 def sharded(records: DataFrame, key: str, weights: list[float]) -> DataFrame:
-    """``records`` with their ``shard`` and a gapless ``slot`` in it, in the order of their keys; columns stay."""
-    return rank_within(records.withColumn("shard", shard_of(F.col(key), weights)), ["shard"], [key], "slot")
+    """``records`` with their ``shard`` and a gapless ``slot`` in it, in the order of their keys.
+
+    All columns stay, but for an earlier ``shard`` and ``slot``, which the new ones replace.
+    """
+    rows = records.select(F.struct("*").alias("record"), F.col(key).alias("key"), shard_of(F.col(key), weights).alias("shard"))
+    kept = [F.col("record")[c].alias(c) for c in records.columns if c not in ("shard", "slot")]
+    return rank_within(rows, ["shard"], ["key"], "slot").select(*kept, "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,8 +30,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
-    """Links from the neighbours of each node ``a`` (only the ``larger`` ones, or all) to the smallest of them and ``a``."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    """Links from the neighbours of each node ``a`` (only the ``larger`` ones, or all) to the smallest of them and ``a``.
+
+    The minima are checkpointed before they are joined, so that Spark can split a node with very many neighbours.
+    """
+    least = edges.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least")).checkpoint()
     moved = edges.join(least, "a")
     if larger:
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

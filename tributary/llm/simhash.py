@@ -134,8 +134,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, radius: i
     labels = first.join(linked, F.col("fp") == F.col("node"), "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("component")
     )
-    components = labels.groupBy("component").agg(F.min("least").alias("component_id"))
-    labels = labels.join(components, "component").select("fp", "component_id")
+    # Read from checkpoints, the sides of these joins are plain shuffles, and Spark splits a very large group.
+    labels = labels.checkpoint()
+    components = labels.groupBy("component").agg(F.min("least").alias("component_id")).checkpoint()
+    labels = labels.join(components, "component").select("fp", "component_id").checkpoint()
     return prints.join(labels, "fp").select("doc_id", "fp", "component_id")
 
 

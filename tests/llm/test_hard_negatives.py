@@ -54,3 +54,13 @@ def test_strassen_equals_the_plain_product():
     # Sums on the way exceed 64 bits, the result does not.
     a, b = np.diag([2**62, 2**62, 2**62, 2**62]), np.eye(4, dtype=np.int64)
     assert (H.strassen(a, b, leaf=1) == a).all()
+
+
+def test_copies_of_anchors_are_not_broadcast(spark, monkeypatch):
+    """The anchors are small, their copies for all blocks are not: a broadcast would gather them on the driver."""
+    monkeypatch.setattr(H, "_ROWS", 4)
+    monkeypatch.setattr(H, "_STRIPES", 8)
+    rows = _rows()
+    found = H.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("label"), F.col("vec_id") % 10 == 0)
+    assert sorted(map(tuple, found.collect())) == _expected(rows, 5, 5)
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()

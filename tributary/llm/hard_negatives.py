@@ -25,8 +25,18 @@ WINDOW_PERCENT = 80
 SCALE = 256
 #: Rows and anchors in a block.
 _ROWS, _ANCHORS = 4096, 1024
+#: Anchors are copied to at most this many places, however many blocks there are.
+_STRIPES = 256
 #: Matrices with a side up to this length are multiplied directly.
-_LEAF = 16
+_LEAF = 32
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b``, in doubles where they are exact, which is many times faster."""
+    largest = [max(-int(x.min(initial=0)), int(x.max(initial=0))) for x in (a, b)]
+    if largest[0] * largest[1] * a.shape[1] < 2**53:
+        return (a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
+    return a @ b
 
 
 def strassen(a: np.ndarray, b: np.ndarray, leaf: int = _LEAF) -> np.ndarray:
@@ -37,7 +47,7 @@ def strassen(a: np.ndarray, b: np.ndarray, leaf: int = _LEAF) -> np.ndarray:
     """
     (m, k), n = a.shape, b.shape[1]
     if min(m, k, n) <= leaf:
-        return a @ b
+        return _product(a, b)
     a = np.pad(a, ((0, m % 2), (0, k % 2)))
     b = np.pad(b, ((0, k % 2), (0, n % 2)))
     i, j, l = a.shape[0] // 2, a.shape[1] // 2, b.shape[1] // 2
@@ -68,10 +78,14 @@ def _compared(anchors: DataFrame, rows: DataFrame, choose: Choice, schema: str)
     """
     blocks = max(1, -(-rows.count() // _ROWS))
     groups = max(1, -(-anchors.count() // _ANCHORS))
+    stripes = min(blocks, _STRIPES)
     placed = in_blocks(rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))), ["block"])
+    placed = placed.withColumn("stripe", F.col("block") % stripes)
     asked = in_blocks(anchors.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups))), ["group"])
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
-    pairs = placed.join(asked.select(F.col("items").alias("anchors"), every), "block").select("anchors", "items")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(stripes - 1).cast("long"))).alias("stripe")
+    copies = asked.select(F.col("items").alias("anchors"), every)
+    # Spark knows the size of the anchors but not of their copies, which are too many to broadcast.
+    pairs = placed.join(copies.hint("merge"), "stripe").select("anchors", "items")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in schema.split(", ")]

@@ -46,7 +46,7 @@ def block_arrays(items: pa.StructArray) -> dict[str, np.ndarray]:
 
 def highest(scores: np.ndarray, allowed: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of the ``count`` highest ``allowed`` scores of each row, in order; ties go to the left."""
-    if scores.shape[1] > count:
+    if scores.shape[1] > count and np.count_nonzero(allowed) > allowed.size // 16:  # fewer are sorted faster than searched
         lowest = np.iinfo(np.int64).min if scores.dtype == np.int64 else -np.inf
         known = np.where(allowed, scores, lowest)
         allowed = allowed & (known >= np.partition(known, -count, axis=1)[:, -count, None])

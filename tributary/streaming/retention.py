@@ -11,6 +11,7 @@ drops only the files that earlier batches had already let expire: running it aga
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tributary.operators.headers import event_type_of
 from tributary.sources.relay import is_valid_event
-from tributary.streaming.relay_stream import FILE_KEYS, RAW_SCHEMA, RelayFollower, of_files, written
+from tributary.streaming.relay_stream import FILE_KEYS, STAGED_FOLDERS, RelayFollower, replace_folders, written
 
 ROTATE, STOP = 4, 3
 SEEN_SCHEMA = "source string, log_file string, log_pos bigint, landed_at timestamp, event_type int, batch_id bigint"
@@ -110,17 +111,18 @@ class RetainingFollower(RelayFollower):
             return
         seen = self.seen(spark)
         seen = seen if before is None else seen.where(F.col("batch_id") < before)
-        names = [tuple(r) for r in file_times(seen, self.keep).where("expired").select(*FILE_KEYS).collect()]  # of files
-        if not names:
+        expired = file_times(seen, self.keep).where("expired").select(*FILE_KEYS)
+        staged = self.staged_rows(spark)
+        held = staged.join(expired, FILE_KEYS, "left_semi").select(*STAGED_FOLDERS).distinct().collect()  # folders
+        if not held:
             return
-        staged = of_files(spark.read.schema(f"{RAW_SCHEMA}, batch_id bigint").parquet(self.staged), names)
-        held = staged.where("log_pos IS NOT NULL").select(*FILE_KEYS, "batch_id").distinct().collect()  # partitions
-        if held:
-            # An empty row in place of each partition's rows.
-            empty = spark.createDataFrame(held, "source string, log_file string, batch_id bigint")
-            empty = empty.selectExpr("source", "log_file", "CAST(NULL AS bigint) AS log_pos", "CAST(NULL AS timestamp) AS landed_at", "CAST(NULL AS binary) AS event", "batch_id")
-            write = empty.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            write.partitionBy(*FILE_KEYS, "batch_id").parquet(self.staged)
+        folders = spark.createDataFrame(held, "source string, files bigint, batch_id bigint")
+        # Rows of other files in these folders are first copied to a new one: cut short, this only repeats rows.
+        copied = F.lit(-(uuid.uuid4().int >> 66)).cast("bigint")
+        others = staged.join(folders, STAGED_FOLDERS, "left_semi").join(expired, FILE_KEYS, "left_anti")
+        self.stage(others.withColumn("batch_id", copied))
+        nothing = {name: F.lit(None).cast(kind) for name, kind in (("log_file", "string"), ("log_pos", "bigint"), ("event", "binary"))}
+        replace_folders(folders.withColumns(nothing), STAGED_FOLDERS, self.staged)
 
     def held_events(self, spark: SparkSession) -> DataFrame:
         """Each log file with a valid event: ``closed_at``, ``keep_until`` and how many of its valid events are held."""

@@ -34,6 +34,8 @@ def _staged_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     images = images.withColumn("digest", F.substring(F.sha1("layout_key"), 1, 12))
     path = scratch_path(spark, "typed-export-images")
+    # Writing sorts the rows of a task by folder; parts of limited size keep that in bounds.
+    images = images.hint("rebalance", F.col("database"), F.col("table"), F.col("digest"))
     images.write.mode("overwrite").partitionBy("database", "table", "digest").parquet(path)  # each export reads its part
     return spark.read.schema(images.schema).parquet(path)
 

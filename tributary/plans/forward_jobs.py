@@ -134,9 +134,10 @@ def transaction_payloads(events: DataFrame, rules: R.RuleSet) -> tuple[DataFrame
     Payloads have the position of the commit, ``begin_pos`` and ``committed_at``. Each reject has one row.
     """
     position = ["source", "log_file", "log_pos"]
+    events = _stage(events, "events")  # read by several steps
     bound = bind_schema(events)
     decoded = _stage(decode_bound(bound).drop("layout"), "decoded")
-    broken = bind_rejects(bound).unionByName(decode_rejects(decoded))
+    broken = _stage(bind_rejects(bound).unionByName(decode_rejects(decoded)), "broken")
     members = rows_events_by_transaction(events).join(broken.select(*position, F.lit(True).alias("broken")), position, "left")
     whole = F.min(F.col("unbroken") & F.col("broken").isNull()).over(Window.partitionBy("source", "log_file", "begin_pos"))
     members = _stage(members.withColumn("whole", whole), "transactions")

@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from tributary.llm import phrases
 from tributary.llm.phrases import collocations, phrase_counts
 
@@ -68,6 +71,23 @@ def test_colliding_fingerprints_and_small_blocks_change_nothing(spark, monkeypat
     assert {r.lang for r in totals.collect()} == {"en", "fr", "und"}
 
 
+def test_phrases_that_parts_have_in_common_are_handed_on_once(spark, monkeypatch):
+    docs = spark.createDataFrame([("new york city", "en")] * 640, "text string, lang string").repartition(64).checkpoint()
+    everything = np.full(2 ** (phrases.MARK_BITS - 3), 255, np.uint8)
+    tasks = max(spark.sparkContext.defaultParallelism, 64 // phrases.PARTS_TOGETHER)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        for gathered, most in ((1_000_000, 6 * tasks), (0, 6 * 640)):
+            monkeypatch.setattr(phrases, "_GATHERED", gathered)
+            found = phrases._occurrences(docs, everything, 4, 64).where("phrase IS NOT NULL").checkpoint()
+            assert found.count() <= most
+            assert {(r.phrase, r.a) for r in found.groupBy("phrase").agg(F.sum("count").alias("a")).collect()} == {
+                (p, 640) for p in ("new", "york", "city", "new york", "york city", "new york city")
+            }
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations(spark.createDataFrame([(None, None, 1, "", "")], SCHEMA)).count() == 0

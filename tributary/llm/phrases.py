@@ -31,6 +31,10 @@ ABSORBING = 80
 MARK_BITS = 26
 #: Bytes of text handled at once, which bounds the memory of a task.
 _BLOCK = 1_000_000
+#: A task that writes phrases out takes up to so many parts of the input, as long as all cores have work.
+PARTS_TOGETHER = 16
+#: It holds about so many different phrases before it hands them on, which bounds its memory.
+_GATHERED = 1_000_000
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A") : ord("Z") + 1] += 32
@@ -167,13 +171,39 @@ def _frequent_runs(texts: DataFrame, max_words: int, least: int, bits: int) -> n
     return marks.view(np.uint8)
 
 
+def _joined(text: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The bytes of runs of ``text``, one run after another."""
+    parts = [text[:0]]
+    for i in range(0, len(begin), 100_000):
+        size = length[i : i + 100_000]
+        ends = np.append(0, np.cumsum(size))
+        parts.append(text[np.repeat(begin[i : i + 100_000] - ends[:-1], size) + np.arange(ends[-1])])
+    return np.concatenate(parts)
+
+
 def _occurrences(texts: DataFrame, frequent: np.ndarray, max_words: int, bits: int) -> DataFrame:
-    """How often a batch of texts has each ``frequent`` run, as ``phrase``; a row without one counts all words."""
-    marks = texts.sparkSession.sparkContext.broadcast(frequent)
+    """How often some of the texts have each ``frequent`` run, as ``phrase``; a row without one counts all words.
+
+    Most parts of a corpus have the same frequent runs. So a task takes several parts and adds up what they have in
+    common before it hands it on.
+    """
+    spark = texts.sparkSession.sparkContext
+    marks = spark.broadcast(frequent)
+    tasks = max(spark.defaultParallelism, texts.rdd.getNumPartitions() // PARTS_TOGETHER)
+
+    def rows(lang: str, text: np.ndarray, counts: np.ndarray, begin: np.ndarray, length: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(counts), 100_000):
+            size = length[i : i + 100_000]
+            ends = np.append(0, np.cumsum(size))
+            shown = text[begin[i] : begin[i] + ends[-1]]
+            phrases = pa.StringArray.from_buffers(len(size), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(shown))
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(size)), phrases, pa.array(counts[i : i + 100_000])], names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = {}
         for lang, salt, data, first in _languages(batches):
-            found, plain, at, total = [], [], 0, 0
+            before, *runs_before = gathered.pop(lang, [np.empty(0, np.uint8)])
+            found, plain, at, total = [runs_before] if runs_before else [], [before], len(before), 0
             for block in _blocks(data, first):
                 for words, runs, prints, marked in block.likely_runs(marks.value, max_words, salt, bits):
                     runs = runs[marked]
@@ -184,18 +214,18 @@ def _occurrences(texts: DataFrame, frequent: np.ndarray, max_words: int, bits: i
                 plain.append(block.text)
                 at, total = at + len(block.text), total + len(block.begin)
             text = np.concatenate(plain)
-            _, counts, begin, length = _counted(text, *map(np.concatenate, zip(*found, strict=True)))
+            prints, counts, begin, length = _counted(text, *map(np.concatenate, zip(*found, strict=True)))
+            gathered[lang] = [_joined(text, begin, length), prints, counts, np.cumsum(length) - length, length]
             yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([None], pa.string()), pa.array([total])], names)
-            for i in range(0, len(counts), 100_000):
-                size = length[i : i + 100_000]
-                ends = np.append(0, np.cumsum(size))
-                shown = text[np.repeat(begin[i : i + 100_000] - ends[:-1], size) + np.arange(ends[-1])]
-                phrases = pa.StringArray.from_buffers(len(size), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(shown))
-                columns = [pa.repeat(lang, len(size)), phrases, pa.array(counts[i : i + 100_000])]
-                yield pa.RecordBatch.from_arrays(columns, names)
+            if sum(len(counts) for _, _, counts, *_ in gathered.values()) > _GATHERED:
+                for of_lang, (shown, _, *runs) in gathered.items():
+                    yield from rows(of_lang, shown, *runs)
+                gathered = {}
+        for of_lang, (shown, _, *runs) in gathered.items():
+            yield from rows(of_lang, shown, *runs)
 
     names = ["lang", "phrase", "count"]
-    return texts.mapInArrow(count, "lang string, phrase string, count long")
+    return texts.coalesce(tasks).mapInArrow(count, "lang string, phrase string, count long")
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, least: int = LEAST_COUNT, bits: int = 64) -> tuple[DataFrame, DataFrame]:

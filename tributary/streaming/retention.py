@@ -59,7 +59,7 @@ class RetainingFollower(RelayFollower):
         self._note(batch, batch_id)
         self.drop_expired(spark, before=batch_id)
         times = file_times(self.seen(spark).where(F.col("batch_id") <= batch_id), self.keep).select(*FILE_KEYS, "keep_until")
-        timed = batch.join(times, FILE_KEYS, "left")
+        timed = batch.join(F.broadcast(times), FILE_KEYS, "left")  # one row for each log file
         is_late = F.coalesce(F.col("landed_at") > F.col("keep_until"), F.lit(False))
         self._reject(timed.where(is_late), batch_id)
         super().__call__(timed.where(~is_late).drop("keep_until"), batch_id)
